@@ -250,3 +250,14 @@ def text_or_empty_column(postings: DataFrame, col: str = "req") -> DataFrame:
     """The column with NULL replaced by '' (text otherwise unchanged)."""
     return postings.select(text_or_empty(F.col(col)).alias(f"{col}_or_empty"))
 
+
+
+def cross_format_jobs(lineage_rows: DataFrame) -> DataFrame:
+    """Class codes that arrived under at least two source formats: number of
+    formats, rows with the code, and the sorted list of formats."""
+    return (lineage_rows.where(F.col("classcode").isNotNull())
+            .groupBy("classcode")
+            .agg(F.countDistinct("source_type").cast("int").alias("formats"),
+                 F.count(F.lit(1)).alias("postings"),
+                 F.array_sort(F.collect_set("source_type")).alias("source_types"))
+            .where(F.col("formats") >= 2))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,3 +35,11 @@ def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_code_to_workers() -> None:
+    """Serialise this package's functions by value into Python tasks, so that
+    executors run them even where the package is not installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["hirelake"])

@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a streaming source: files of the table arrive as
     micro-batches."""
