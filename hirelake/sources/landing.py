@@ -2,7 +2,13 @@
 
 Every reader works in batch (``stream=False``, for backfills and ad hoc
 reads) and as a Structured Streaming source (``stream=True``), with the same
-schema, so the downstream transforms are shared.  Folders are searched
+schema, so the downstream transforms are shared.  A stream knows a file by
+its path: once read, a path is not read again even if the file changes.
+Spark only remembers paths younger than ``maxFileAge`` (relative to the
+newest file seen); the readers default it to ``FILE_MEMORY`` so that landing
+history is remembered for years.  The list of remembered paths lives in the
+driver, so a landing zone with hundreds of millions of files should archive
+old files or shorten this age.  Folders are searched
 recursively (postings land under ``YYYY/MM/DD/``); names starting with ``_``
 or ``.`` are hidden and skipped, as Spark's file listing does.  Each reader
 adds ``path``, the file the row came from.
@@ -18,6 +24,8 @@ from hirelake.schemas import BINARY_FILE, RECORD
 # File-name globs (case-sensitive) that select PDF and image files.
 PDF_GLOB = "*.pdf"
 IMAGE_GLOB = "*.{jpg,jpeg,png,tiff,bmp}"
+# How long a stream remembers the paths it has read.
+FILE_MEMORY = "3650d"
 # The same selection as path suffixes, for tables of already-listed files.
 PDF_SUFFIXES = [".pdf"]
 IMAGE_SUFFIXES = [".jpg", ".jpeg", ".png", ".tiff", ".bmp"]
@@ -32,8 +40,10 @@ def source_path() -> Column:
 def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
     reader = spark.readStream if stream else spark.read
     reader = reader.option("recursiveFileLookup", True)
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if stream:
+        reader = reader.option("maxFileAge", FILE_MEMORY)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader
 
 
