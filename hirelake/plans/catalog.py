@@ -32,3 +32,21 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
 def run_sql(spark: SparkSession, sql: str) -> DataFrame:
     """Run a user's SQL statement against the registered tables."""
     return spark.sql(sql)
+
+
+# A statement a user might submit: profile of each class code.
+CLASS_CODE_PROFILE_SQL = """
+SELECT classcode,
+       count(*) AS postings,
+       count(DISTINCT upper(trim(position))) AS positions,
+       min(start_date) AS first_date,
+       max(start_date) AS last_date
+FROM postings
+GROUP BY classcode
+"""
+
+
+def sql_over_postings(spark: SparkSession, tables_dir: str, sql: str = CLASS_CODE_PROFILE_SQL) -> DataFrame:
+    """Register the stored posting table as ``postings`` and run ``sql``."""
+    register_posting_table(spark, "postings", f"{tables_dir.rstrip('/')}/postings.parquet")
+    return run_sql(spark, sql)

@@ -4,6 +4,7 @@ skill supply table (``skill_supply``)."""
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -130,3 +131,10 @@ def validate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh folder below the shared checkpoint folder."""
     run = f"{checkpoint_root(spark).rstrip('/')}/validate_postings/{uuid.uuid4().hex}"
     return quality.validate_postings(_postings(spark, tables_dir), f"{run}/clean", f"{run}/quarantine")
+
+
+def report_sql(name: str) -> str:
+    """The DuckDB statement that states what report ``name`` returns, over
+    views named after the stored tables (kept beside the reports as
+    ``sql/<name>.sql``)."""
+    return (Path(__file__).resolve().parent / "sql" / f"{name}.sql").read_text()
