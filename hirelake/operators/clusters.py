@@ -53,28 +53,32 @@ def _nearest(x: Column, centres: list[float]) -> Column:
 def salary_kmeans_bands(postings: DataFrame, k: int = 5) -> DataFrame:
     """One-dimensional k-means of salary midpoints (Lloyd's algorithm).
 
-    Start centres are the exact 10th, 30th, ... percentiles.  Each round is one
-    distributed aggregation that assigns every midpoint to its nearest centre
-    and returns, per band, the sum, count, range and how many rows changed band
-    since the last round; only those ``k`` rows reach the driver.  Rounds stop
-    when no row changes band.  Bands are numbered by increasing centre.
+    Start centres are the exact 10th, 30th, ... percentiles.  Midpoints are
+    first reduced to ``(value, rows)`` pairs, since postings repeat a limited
+    set of salary figures; each round is then one distributed aggregation
+    over those pairs that assigns every value to its nearest centre and
+    returns, per band, the weighted sum, row count, range and how many rows
+    changed band since the last round.  Only those ``k`` rows reach the
+    driver.  Rounds stop when no row changes band.  Bands are numbered by
+    increasing centre.
     """
-    mids = postings.select(midpoint().alias("m")).where(F.col("m").isNotNull())
-    mids = mids.persist(StorageLevel.MEMORY_AND_DISK)
+    empty = "band int, centre double, postings bigint, min_midpoint double, max_midpoint double"
+    values = (postings.select(midpoint().alias("m")).where(F.col("m").isNotNull())
+              .groupBy("m").agg(F.count(F.lit(1)).alias("n")))
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         probs = [(2 * i + 1) / (2 * k) for i in range(k)]
-        start = mids.agg(F.percentile("m", probs)).first()[0]
+        start = values.agg(F.percentile("m", probs, F.col("n"))).first()[0]
         if start is None:
-            return postings.sparkSession.createDataFrame(
-                [], "band int, centre double, postings bigint, min_midpoint double, max_midpoint double")
+            return postings.sparkSession.createDataFrame([], empty)
         centres = [float(c) for c in start]
         previous = None
         while True:
             band = _nearest(F.col("m"), centres)
-            changed = F.lit(0) if previous is None else (band != _nearest(F.col("m"), previous)).cast("int")
-            stats = {r["b"]: r for r in mids.groupBy(band.alias("b")).agg(
-                F.sum("m").alias("s"), F.count(F.lit(1)).alias("n"), F.min("m").alias("lo"),
-                F.max("m").alias("hi"), F.sum(changed).alias("moved")).collect()}
+            changed = F.lit(0) if previous is None else (band != _nearest(F.col("m"), previous)).cast("long")
+            stats = {r["b"]: r for r in values.groupBy(band.alias("b")).agg(
+                F.sum(F.col("m") * F.col("n")).alias("s"), F.sum("n").alias("n"), F.min("m").alias("lo"),
+                F.max("m").alias("hi"), F.sum(changed * F.col("n")).alias("moved")).collect()}
             moved = sum(r["moved"] for r in stats.values())
             if previous is not None and moved == 0:
                 break
@@ -86,8 +90,6 @@ def salary_kmeans_bands(postings: DataFrame, k: int = 5) -> DataFrame:
             r = stats.get(j + 1)
             rows.append((centres[j], r["n"] if r else 0, r["lo"] if r else None, r["hi"] if r else None))
         rows.sort(key=lambda t: t[0])
-        out = [(i + 1, *t) for i, t in enumerate(rows)]
-        return postings.sparkSession.createDataFrame(
-            out, "band int, centre double, postings bigint, min_midpoint double, max_midpoint double")
+        return postings.sparkSession.createDataFrame([(i + 1, *t) for i, t in enumerate(rows)], empty)
     finally:
-        mids.unpersist()
+        values.unpersist()

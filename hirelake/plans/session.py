@@ -43,3 +43,16 @@ def ship_code_to_workers() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["hirelake"])
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def bound_listing_parallelism(spark: SparkSession) -> None:
+    """Landing folders hold many small files, and a file stream re-lists each
+    new file when it plans a micro-batch.  Spark lists more than a few dozen
+    paths with a distributed job of up to 10,000 tasks, one per path, which
+    costs more than reading the files.  Unless the session already chooses a
+    value, list with one task per core instead."""
+    if spark.conf.get(LISTING_PARALLELISM, None) is None:
+        spark.conf.set(LISTING_PARALLELISM, str(max(spark.sparkContext.defaultParallelism, 1)))

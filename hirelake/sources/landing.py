@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.plans.session import bound_listing_parallelism
 from hirelake.schemas import BINARY_FILE, RECORD
 
 # File-name globs (case-sensitive) that select PDF and image files.
@@ -38,6 +39,7 @@ def source_path() -> Column:
 
 
 def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
+    bound_listing_parallelism(spark)
     reader = spark.readStream if stream else spark.read
     reader = reader.option("recursiveFileLookup", True)
     if stream:
