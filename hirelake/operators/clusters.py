@@ -56,10 +56,10 @@ def salary_kmeans_bands(postings: DataFrame, k: int = 5) -> DataFrame:
     Start centres are the exact 10th, 30th, ... percentiles.  Midpoints are
     first reduced to ``(value, rows)`` pairs, since postings repeat a limited
     set of salary figures; each round is then one distributed aggregation
-    over those pairs that assigns every value to its nearest centre and
-    returns, per band, the weighted sum, row count, range and how many rows
-    changed band since the last round.  Only those ``k`` rows reach the
-    driver.  Rounds stop when no row changes band.  Bands are numbered by
+    over those pairs (one global aggregate with a conditional sum per band)
+    that assigns every value to its nearest centre and returns, per band, the
+    weighted sum, row count and range, plus how many rows changed band since
+    the last round.  Only that one row reaches the driver.  Rounds stop when no row changes band.  Bands are numbered by
     increasing centre.
     """
     empty = "band int, centre double, postings bigint, min_midpoint double, max_midpoint double"
@@ -76,11 +76,17 @@ def salary_kmeans_bands(postings: DataFrame, k: int = 5) -> DataFrame:
         while True:
             band = _nearest(F.col("m"), centres)
             changed = F.lit(0) if previous is None else (band != _nearest(F.col("m"), previous)).cast("long")
-            stats = {r["b"]: r for r in values.groupBy(band.alias("b")).agg(
-                F.sum(F.col("m") * F.col("n")).alias("s"), F.sum("n").alias("n"), F.min("m").alias("lo"),
-                F.max("m").alias("hi"), F.sum(changed * F.col("n")).alias("moved")).collect()}
-            moved = sum(r["moved"] for r in stats.values())
-            if previous is not None and moved == 0:
+            per_band = []
+            for j in range(1, k + 1):
+                mine = band == j
+                per_band += [F.sum(F.when(mine, F.col("m") * F.col("n"))).alias(f"s{j}"),
+                             F.sum(F.when(mine, F.col("n"))).alias(f"n{j}"),
+                             F.min(F.when(mine, F.col("m"))).alias(f"lo{j}"),
+                             F.max(F.when(mine, F.col("m"))).alias(f"hi{j}")]
+            r = values.agg(*per_band, F.sum(changed * F.col("n")).alias("moved")).first()
+            stats = {j: {"s": r[f"s{j}"], "n": r[f"n{j}"], "lo": r[f"lo{j}"], "hi": r[f"hi{j}"]}
+                     for j in range(1, k + 1) if r[f"n{j}"]}
+            if previous is not None and r["moved"] == 0:
                 break
             previous = centres
             centres = [stats[j + 1]["s"] / stats[j + 1]["n"] if j + 1 in stats else centres[j]
