@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.fields import text_or_empty
 from hirelake.functions.text import normalize_title, rx, strip
 from hirelake.operators.ranking import dense_rank_by
+from hirelake.plans.session import checkpoint_root
 from hirelake.schemas import POSTING, POSTING_COLUMNS
 
 
@@ -79,6 +80,10 @@ def salary_benchmark(postings: DataFrame) -> DataFrame:
                   F.min("mid").alias("min_midpoint"),
                   F.percentile("mid", 0.5).alias("median_midpoint"),
                   F.max("mid").alias("max_midpoint")))
+    # The ranking reads the per-title table three times; write it once to the
+    # shared checkpoint folder so the posting table is scanned only once.
+    checkpoint_root(postings.sparkSession)
+    stats = stats.checkpoint()
     return dense_rank_by(stats, "median_midpoint", descending=True, name="rank").select(
         "position", "postings", "min_midpoint", "median_midpoint", "max_midpoint", "rank")
 

@@ -27,19 +27,28 @@ def failed_rules(postings: DataFrame) -> DataFrame:
     return postings.select(*POSTING_COLUMNS, reasons.alias("reasons"))
 
 
-def validate_postings(postings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write rows failing no rule to ``clean_path`` and the others, with their
-    reasons, to ``quarantine_path`` (Parquet, overwritten); return the row
-    count per failed rule and for ``valid`` (0 when none), computed from the
-    written tables."""
-    tagged = failed_rules(postings)
-    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    spark = postings.sparkSession
-    written = (spark.read.parquet(clean_path).select(F.array().cast("array<string>").alias("reasons"))
-               .unionByName(spark.read.parquet(quarantine_path).select("reasons")))
+def validate_postings(postings: DataFrame, output_path: str) -> DataFrame:
+    """Check every posting in one pass and write it to ``output_path``
+    (Parquet, overwritten) partitioned by ``status``: rows failing no rule
+    under ``status=clean``, the others with their ``reasons`` under
+    ``status=quarantine``.  Returns the row count per failed rule and for
+    ``valid`` (0 when none), computed from the written table."""
+    tagged = failed_rules(postings).withColumn(
+        "status", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(output_path)
+    written = postings.sparkSession.read.parquet(output_path).select("reasons")
     counts = written.agg(*[F.count(F.when(F.array_contains("reasons", r), 1)).alias(r) for r in RULES],
                          F.count(F.when(F.size("reasons") == 0, 1)).alias("valid"))
     names = RULES + ["valid"]
     stacked = ", ".join(f"'{r}', `{r}`" for r in names)
     return counts.selectExpr(f"stack({len(names)}, {stacked}) as (reason, postings)")
+
+
+def clean_rows(spark, output_path: str) -> DataFrame:
+    """Rows of a validated table that failed no rule."""
+    return spark.read.parquet(f"{output_path}/status=clean")
+
+
+def quarantined_rows(spark, output_path: str) -> DataFrame:
+    """Rows of a validated table that failed a rule, with ``reasons``."""
+    return spark.read.parquet(f"{output_path}/status=quarantine")

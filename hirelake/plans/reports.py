@@ -130,7 +130,7 @@ def validate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the posting table; clean and quarantined rows are written to a
     fresh folder below the shared checkpoint folder."""
     run = f"{checkpoint_root(spark).rstrip('/')}/validate_postings/{uuid.uuid4().hex}"
-    return quality.validate_postings(_postings(spark, tables_dir), f"{run}/clean", f"{run}/quarantine")
+    return quality.validate_postings(_postings(spark, tables_dir), run)
 
 
 def report_sql(name: str) -> str:

@@ -8,7 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from hirelake.operators import analytics as an
-from hirelake.operators.quality import RULES, validate_postings
+from hirelake.operators.quality import RULES, clean_rows, quarantined_rows, validate_postings
 from hirelake.plans import catalog, ingest
 from hirelake.schemas import POSTING, POSTING_COLUMNS
 from hirelake.streaming import landed as st
@@ -47,12 +47,12 @@ def test_validation_splits_rows_and_counts_rules(spark, scratch_dir):
         {"position": None, "classcode": None, "salary_start": None, "salary_end": 2.0},
         {"position": "Dev", "classcode": "1", "salary_start": 1.0, "salary_end": 2.0, "start_date": d},
     ]
-    clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "bad")
-    counts = dict(tuple(r) for r in validate_postings(posting_rows(spark, rows), clean, quarantine).collect())
+    out = os.path.join(scratch_dir, "validated")
+    counts = dict(tuple(r) for r in validate_postings(posting_rows(spark, rows), out).collect())
     assert counts == {"no_position": 2, "no_salary": 0, "partial_salary": 1, "reversed_salary": 1,
                       "no_start_date": 1, "no_classcode": 2, "valid": 2}
-    assert spark.read.parquet(clean).count() == 2
-    bad = spark.read.parquet(quarantine)
+    assert clean_rows(spark, out).count() == 2
+    bad = quarantined_rows(spark, out)
     assert bad.count() == 2 and set(bad.columns) == set(POSTING_COLUMNS) | {"reasons"}
     assert set(RULES) == set(counts) - {"valid"}
 
