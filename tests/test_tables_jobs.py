@@ -96,3 +96,16 @@ def test_backfill_then_stream_writes_each_file_once(spark, scratch_dir):
         query.stop()
     positions = sorted(r[0] for r in ingest.read_posting_table(spark, table).select("position").collect())
     assert positions == ["New Role", "Old Role 0", "Old Role 1", "Old Role 2"]
+
+
+def test_command_line_backfill(spark, scratch_dir):
+    from hirelake.__main__ import main
+
+    root = os.path.join(scratch_dir, "text")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.txt"), "w") as f:
+        f.write("Position: Data Engineer\nClass Code: 0417\n")
+    table, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    main(["ingest", "--text", root, "--table", table, "--checkpoint", ckpt, "--backfill", "--lineage"])
+    row = spark.read.parquet(table).first()
+    assert (row["position"], row["classcode"], row["source_type"]) == ("Data Engineer", "0417", "TEXT")
