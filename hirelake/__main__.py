@@ -1,4 +1,4 @@
-"""Command-line ingest: ``spark-submit -m hirelake`` or ``python -m hirelake``.
+"""Command-line ingest: ``spark-submit hirelake/__main__.py`` or ``python -m hirelake``.
 
     python -m hirelake ingest --text DIR --json DIR --csv DIR --pdf DIR --image DIR \\
         --table OUT --checkpoint CKPT [--trigger-seconds 10] [--max-files-per-trigger 1] \\
