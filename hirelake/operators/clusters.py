@@ -16,7 +16,9 @@ def title_code_clusters(postings: DataFrame) -> DataFrame:
     Minimum-label propagation over the bipartite title-code graph: every round
     gives each code the smallest label of its titles, then each title the
     smallest label of its codes, with partial aggregation on both hops (a code
-    shared by a third of all rows is combined map-side).  Rounds repeat until
+    shared by a third of all rows is combined map-side), and then replaces
+    each title's label by its label's label (pointer jumping), so long chains
+    collapse in few rounds.  Rounds repeat until
     no label changes; each round's labels are checkpointed to the shared
     checkpoint folder so lineage stays one round deep.  The cluster name is the
     smallest title of the component.
@@ -30,9 +32,13 @@ def title_code_clusters(postings: DataFrame) -> DataFrame:
     while True:
         code_label = links.join(labels, "pos").groupBy("classcode").agg(F.min("label").alias("cl"))
         offer = links.join(code_label, "classcode").groupBy("pos").agg(F.min("cl").alias("offer"))
-        step = (labels.join(offer, "pos", "left")
-                .select("pos", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                        (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
+        hop = (labels.join(offer, "pos", "left")
+               .select("pos", "label", F.least("label", F.coalesce("offer", "label")).alias("hop")))
+        # Pointer jumping: a title's label may itself carry a smaller label.
+        jump = hop.select(F.col("pos").alias("hop"), F.col("hop").alias("jump"))
+        step = (hop.join(jump, "hop", "left")
+                .select("pos", F.least("hop", F.coalesce("jump", "hop")).alias("new"), "label")
+                .select("pos", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
                 .checkpoint())
         labels = step.select("pos", "label")
         if step.where("changed").limit(1).count() == 0:

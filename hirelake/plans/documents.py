@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.decode import decode_documents, decoder_available
-from hirelake.operators.extract import posting_columns
+from hirelake.functions import fields as fx
 from hirelake.sources.landing import select_documents
 from hirelake.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def _corpus_text(spark: SparkSession, tables_dir: str, kind: str, decoder: str)
     decoded = decode_documents(files, used)
     t = F.col("extracted_text")
     return decoded.select("path", "extracted_text", "decode_error", F.lit(used).alias("decoder"),
-                          posting_columns(t)[0], posting_columns(t)[1])
+                          fx.file_name(t).alias("file_name"), fx.position(t).alias("position"))
 
 
 def pdf_corpus_text(spark: SparkSession, tables_dir: str) -> DataFrame:

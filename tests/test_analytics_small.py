@@ -142,3 +142,13 @@ def test_approx_quantiles_within_rank_error(spark):
     for p, got in ((0.1, out["p10"]), (0.5, out["p50"]), (0.9, out["p90"])):
         ranks = [i + 1 for i, v in enumerate(values) if v == got]
         assert ranks and min(abs(r - int(np.ceil(p * n))) for r in ranks) <= 0.01 * n + 1
+
+
+def test_title_clusters_follow_long_chains(spark):
+    # Titles t00..t39 chained through codes shared by neighbours only.
+    rows = []
+    for i in range(40):
+        rows.append({"position": f"t{i:02d}", "classcode": f"c{i}"})
+        rows.append({"position": f"t{i + 1:02d}", "classcode": f"c{i}"})
+    got = {tuple(r)[1:] for r in clusters.title_code_clusters(postings(spark, rows)).collect()}
+    assert got == {("T00", 41)}
