@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelake.operators.extract import posting_columns
+
 
 def register_posting_table(spark: SparkSession, name: str, path: str) -> None:
     """Register (or re-register) the Parquet folder at ``path`` as table
@@ -50,3 +53,14 @@ def sql_over_postings(spark: SparkSession, tables_dir: str, sql: str = CLASS_COD
     """Register the stored posting table as ``postings`` and run ``sql``."""
     register_posting_table(spark, "postings", f"{tables_dir.rstrip('/')}/postings.parquet")
     return run_sql(spark, sql)
+
+
+def register_extracted_view(spark: SparkSession, table: str, text_col: str, view: str,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
+    """Expose the field extractors to SQL users: a temporary view ``view`` with
+    the ``keep`` columns of ``table`` and the 13 posting columns extracted
+    from ``text_col`` (the extraction runs as native expressions when the view
+    is queried)."""
+    df = spark.table(table).select(*[F.col(c) for c in keep], *posting_columns(F.col(text_col)))
+    df.createOrReplaceTempView(view)
+    return df

@@ -109,3 +109,13 @@ def test_command_line_backfill(spark, scratch_dir):
     main(["ingest", "--text", root, "--table", table, "--checkpoint", ckpt, "--backfill", "--lineage"])
     row = spark.read.parquet(table).first()
     assert (row["position"], row["classcode"], row["source_type"]) == ("Data Engineer", "0417", "TEXT")
+
+
+def test_extracted_view_serves_sql(spark):
+    # Made-up posting text for the test.
+    spark.createDataFrame([("a", "Position: Data Engineer\nClass Code: 0417\nSalary Range: 1 - 3")],
+                          "path string, value string").createOrReplaceTempView("landed_texts_check")
+    catalog.register_extracted_view(spark, "landed_texts_check", "value", "texts_as_postings", keep=("path",))
+    row = catalog.run_sql(spark, "SELECT path, position, classcode, (salary_start + salary_end) / 2 AS mid "
+                                 "FROM texts_as_postings").first()
+    assert tuple(row) == ("a", "Data Engineer", "0417", 2.0)
