@@ -266,3 +266,25 @@ def cross_format_jobs(lineage_rows: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("postings"),
                  F.array_sort(F.collect_set("source_type")).alias("source_types"))
             .where(F.col("formats") >= 2))
+
+
+# Midpoints below this are taken as hourly rates; hours in a working year.
+HOURLY_CEILING = 1000.0
+HOURS_PER_YEAR = 2080
+
+
+def hourly_salary_postings(postings: DataFrame, ceiling: float = HOURLY_CEILING,
+                           hours: int = HOURS_PER_YEAR) -> DataFrame:
+    """Per normalised title: postings with a salary, how many state a midpoint
+    below ``ceiling`` (an hourly rate rather than a yearly salary), their
+    share, and the mean yearly midpoint once hourly rates are annualised."""
+    mid = midpoint()
+    yearly = F.when(mid < ceiling, mid * hours).otherwise(mid)
+    return (postings.select(title_key().alias("position"), mid.alias("mid"), yearly.alias("yearly"))
+            .where(F.col("position").isNotNull() & F.col("mid").isNotNull())
+            .groupBy("position")
+            .agg(F.count(F.lit(1)).alias("with_salary"),
+                 F.count(F.when(F.col("mid") < ceiling, 1)).alias("hourly"),
+                 F.avg("yearly").alias("mean_yearly_midpoint"))
+            .select("position", "with_salary", "hourly",
+                    (F.col("hourly") / F.col("with_salary")).alias("hourly_share"), "mean_yearly_midpoint"))

@@ -138,3 +138,7 @@ def report_sql(name: str) -> str:
     views named after the stored tables (kept beside the reports as
     ``sql/<name>.sql``)."""
     return (Path(__file__).resolve().parent / "sql" / f"{name}.sql").read_text()
+
+
+def hourly_salary_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.hourly_salary_postings(_postings(spark, tables_dir))
