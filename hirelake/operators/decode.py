@@ -110,21 +110,27 @@ def _decode_batches(decoder_name: str):
     return run
 
 
-def decode_documents(files: DataFrame, decoder: str, observation: Observation | None = None,
-                     max_bytes: int | None = None) -> DataFrame:
+def decode_documents(files: DataFrame, decoder: str, observation: Observation | str | None = None,
+                     max_bytes: int | None = None, partitions: int | None = None) -> DataFrame:
     """``(path, extracted_text, decode_error)`` for every input file.
 
     Only ``path`` and ``content`` reach Python; the bytes are not returned.
-    When ``observation`` is given, it receives ``files`` and
-    ``decode_errors`` once an action has run.  With ``max_bytes``, files
-    whose ``length`` exceeds it are not shipped to the decoder and count as
-    decode errors, which bounds the memory of one Arrow batch.
+    ``observation`` receives ``files`` and ``decode_errors`` as job metrics:
+    an ``Observation`` for batch jobs, or a name under which every streaming
+    micro-batch reports them in its progress (``observedMetrics``).  With
+    ``max_bytes``, files whose ``length`` exceeds it are not shipped to the
+    decoder and count as decode errors, which bounds the memory of one Arrow
+    batch.  ``partitions`` spreads the files over that many tasks before
+    decoding, for decoders (OCR) whose cost per file outweighs moving bytes.
     """
     if decoder not in DECODERS:
         raise ValueError(f"unknown decoder {decoder!r}; choose one of {sorted(DECODERS)}")
     ship_code_to_workers()
     content = F.col("content") if max_bytes is None else F.when(F.col("length") <= max_bytes, F.col("content"))
-    decoded = files.select("path", content.alias("content")).mapInArrow(_decode_batches(decoder), DECODED)
+    selected = files.select("path", content.alias("content"))
+    if partitions:
+        selected = selected.repartition(partitions)
+    decoded = selected.mapInArrow(_decode_batches(decoder), DECODED)
     if observation is not None:
         decoded = decoded.observe(observation, F.count(F.lit(1)).alias("files"),
                                   F.sum(F.col("decode_error").cast("long")).alias("decode_errors"))

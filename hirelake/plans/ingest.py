@@ -67,8 +67,11 @@ def record_posting_rows(records: DataFrame, source_type: str) -> DataFrame:
 
 
 def decoded_posting_rows(files: DataFrame, source_type: str, decoder: str | None = None) -> DataFrame:
-    """Posting rows (plus lineage) from binary files, decoded once each."""
-    decoded = decode_documents(files, decoder or default_decoder(source_type))
+    """Posting rows (plus lineage) from binary files, decoded once each.  On a
+    stream, every micro-batch reports its file and decode-error counts under
+    ``<source>_decode`` in the query progress."""
+    metrics = f"{source_type.lower()}_decode" if files.isStreaming else None
+    decoded = decode_documents(files, decoder or default_decoder(source_type), metrics)
     return text_posting_rows(decoded.select("path", F.col("extracted_text").alias("value")), source_type)
 
 

@@ -109,3 +109,19 @@ def test_missing_decoder_library_fails_the_job(spark):
                                   "path string, modification_time timestamp, length bigint, content binary")
     with pytest.raises(Exception):
         decode_documents(files, "pdf_text").collect()
+
+
+def test_streaming_decode_reports_errors_per_batch(spark, scratch_dir):
+    from hirelake.plans import ingest
+
+    folder = os.path.join(scratch_dir, "pdf")
+    os.makedirs(folder)
+    for name, data in [("a.pdf", b"Position: Data Engineer"), ("b.pdf", b"\xff\xfe\xfa"), ("c.PDF", b"x")]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    table, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    query = ingest.ingest_available(spark, ingest.LandingFolders(pdf=folder), table, ckpt, pdf_decoder="utf8")
+    metrics = [p["observedMetrics"]["pdf_decode"].asDict() for p in query.recentProgress
+               if (p.get("observedMetrics") or {}).get("pdf_decode")]
+    assert {"files": 2, "decode_errors": 1} in metrics
+    assert sorted(r[0] for r in spark.read.parquet(table).select("position").collect()) == ["", "Data Engineer"]
