@@ -3,7 +3,6 @@ of each rule (labels inside words, empty sections, case-sensitive labels)."""
 
 import datetime as dt
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

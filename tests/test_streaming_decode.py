@@ -35,9 +35,10 @@ def test_arrivals_and_sessions_stream_equal_brute_force(spark, scratch_dir):
     rows = landed_rows()
     schema = "source string, path string, modification_time timestamp, length bigint"
     write_table(spark, rows, schema, scratch_dir, "files")
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "files.parquet").parquet(scratch_dir)
+    stream = spark.readStream.schema(schema).parquet(os.path.join(scratch_dir, "files.parquet"))
     run = st.run_windowed(st.arrivals_per_window(stream), os.path.join(scratch_dir, "w"),
                           os.path.join(scratch_dir, "wc"))
+    assert spark.read.parquet(os.path.join(scratch_dir, "w")).count() > 0  # closed windows were streamed
     batch = spark.createDataFrame(rows, schema)
     got = {tuple(r) for r in st.closed_and_open(spark, run, st.arrivals_per_window(batch), "window_end").collect()}
     want = defaultdict(lambda: [0, 0])
@@ -46,12 +47,22 @@ def test_arrivals_and_sessions_stream_equal_brute_force(spark, scratch_dir):
         want[(s, h)][0] += 1
         want[(s, h)][1] += n
     assert got == {(s, h, h + dt.timedelta(hours=1), a, b) for (s, h), (a, b) in want.items()}
-    sessions = {tuple(r) for r in st.arrival_sessions(batch).collect()}
-    assert ("TEXT", minutes(0), minutes(39 + 30), 3, 60) in sessions
-    assert ("TEXT", minutes(70), minutes(71 + 30), 2, 90) in sessions
-    assert ("TEXT", minutes(200), minutes(230 + 30), 2, 130) in sessions
-    assert ("CSV", minutes(5), minutes(35), 1, 5) in sessions  # 31 minutes apart: two sessions
-    assert ("CSV", minutes(36), minutes(66), 1, 5) in sessions and len(sessions) == 6
+    want_sessions = {
+        ("TEXT", minutes(0), minutes(39 + 30), 3, 60),
+        ("TEXT", minutes(70), minutes(71 + 30), 2, 90),
+        ("TEXT", minutes(200), minutes(230), 1, 60),  # exactly 30 minutes apart: a new session
+        ("TEXT", minutes(230), minutes(260), 1, 70),
+        ("CSV", minutes(5), minutes(35), 1, 5),  # 31 minutes apart: two sessions
+        ("CSV", minutes(36), minutes(66), 1, 5),
+        ("CSV", minutes(100), minutes(130), 1, 5),
+    }
+    assert {tuple(r) for r in st.arrival_sessions(batch).collect()} == want_sessions
+    run = st.run_windowed(st.arrival_sessions(stream), os.path.join(scratch_dir, "s"),
+                          os.path.join(scratch_dir, "sc"))
+    streamed = st.closed_and_open(spark, run, st.arrival_sessions(batch), "session_end")
+    assert {tuple(r) for r in streamed.collect()} == want_sessions
+    written = {tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, "s")).collect()}
+    assert written and written <= want_sessions
 
 
 def test_dedupe_keeps_earliest_copy_in_any_batch_split(spark, scratch_dir):
