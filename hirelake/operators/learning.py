@@ -9,13 +9,12 @@ the held-out score next to its predictions.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import (
     CountVectorizer,
     HashingTF,
-    IDF,
     OneHotEncoder,
     RegexTokenizer,
     StopWordsRemover,
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.analytics import experience_years, midpoint, title_key
 from hirelake.operators.skills import skills
+from hirelake.plans.session import checkpoint_root
 
 # Job families, named by the title noun that marks them.
 FAMILIES = ["ENGINEER", "DEVELOPER", "ARCHITECT", "SCIENTIST", "ANALYST", "MANAGER", "DIRECTOR",
@@ -53,14 +53,16 @@ def salary_prediction(postings: DataFrame, holdout: float = 0.2, seed: int = 7)
     """Fit a regularised linear model of the salary midpoint and fill in the
     postings that state none.
 
-    The model is fitted on a random ``1 - holdout`` share of the postings with
+    Features are built once and checkpointed to the shared checkpoint folder;
+    the model is fitted on a random ``1 - holdout`` share of the postings with
     a salary and scored on the rest.  Returns ``(rows, rmse, baseline_rmse)``:
     every posting with ``midpoint`` (stated or predicted) and ``predicted``
     (true when filled in), plus the held-out RMSE of the model and of always
     guessing the training mean.
     """
+    checkpoint_root(postings.sparkSession)
     data = salary_features(postings)
-    stages = [
+    featurize = Pipeline(stages=[
         StringIndexer(inputCol="_title", outputCol="_title_ix", handleInvalid="keep"),
         StringIndexer(inputCol="_degree", outputCol="_degree_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_title_ix", "_degree_ix"], outputCols=["_title_vec", "_degree_vec"],
@@ -68,17 +70,17 @@ def salary_prediction(postings: DataFrame, holdout: float = 0.2, seed: int = 7)
         CountVectorizer(inputCol="_skills", outputCol="_skill_vec", minDF=2.0),
         VectorAssembler(inputCols=["_title_vec", "_degree_vec", "_skill_vec", "_years", "_years_missing"],
                         outputCol="_features"),
-    ]
-    model_stage = LinearRegression(featuresCol="_features", labelCol="_midpoint", predictionCol="_predicted",
-                                   regParam=0.1, elasticNetParam=0.0, maxIter=50)
-    labelled = data.where(F.col("_midpoint").isNotNull())
+    ]).fit(data)
+    vectors = featurize.transform(data).select(*postings.columns, "_features", "_midpoint").checkpoint()
+    labelled = vectors.where(F.col("_midpoint").isNotNull())
     train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    model = Pipeline(stages=stages + [model_stage]).fit(train)
-    scored = model.transform(test)
-    rmse = RegressionEvaluator(labelCol="_midpoint", predictionCol="_predicted", metricName="rmse").evaluate(scored)
+    model = LinearRegression(featuresCol="_features", labelCol="_midpoint", predictionCol="_predicted",
+                             regParam=0.1, elasticNetParam=0.0, maxIter=50).fit(train)
+    rmse = RegressionEvaluator(labelCol="_midpoint", predictionCol="_predicted",
+                               metricName="rmse").evaluate(model.transform(test))
     mean = train.agg(F.avg("_midpoint")).first()[0]
-    baseline = (test.select(F.sqrt(F.avg((F.col("_midpoint") - F.lit(mean)) ** 2))).first()[0])
-    filled = model.transform(data).select(
+    baseline = test.select(F.sqrt(F.avg((F.col("_midpoint") - F.lit(mean)) ** 2))).first()[0]
+    filled = model.transform(vectors).select(
         *postings.columns,
         F.coalesce(F.col("_midpoint"), F.col("_predicted")).alias("midpoint"),
         F.col("_midpoint").isNull().alias("predicted"))
@@ -93,35 +95,36 @@ def job_family(position_col: str = "position"):
 
 
 def position_family_classifier(postings: DataFrame, holdout: float = 0.2, seed: int = 7,
-                               features: int = 1 << 14) -> tuple[DataFrame, float]:
+                               features: int = 1 << 16) -> tuple[DataFrame, float]:
     """Learn job families from duties and requirements text.
 
-    Postings whose title names exactly one family are the labelled set; a
-    TF-IDF + multinomial logistic regression model, fitted on a random share
-    of them and scored on the rest, learns the family from their text and
-    assigns one to postings whose title is missing or names no single family.
-    Returns ``(rows, heldout_accuracy)`` where ``rows`` holds the unclear
-    postings with ``family`` and ``confidence``.
+    Postings whose title names exactly one family are the labelled set.
+    Their text is tokenised into hashed term counts once, checkpointed to the
+    shared checkpoint folder, and a multinomial naive Bayes model (one
+    aggregation pass over the labelled rows) is fitted on a random share of
+    them and scored on the rest.  It then assigns a family to postings whose
+    title is missing or names no single family.  Returns
+    ``(rows, heldout_accuracy)`` where ``rows`` holds the unclear postings
+    with ``family`` and ``confidence``.
     """
+    checkpoint_root(postings.sparkSession)
     text = F.concat_ws("\n", F.coalesce(F.col("duties"), F.lit("")), F.coalesce(F.col("req"), F.lit("")))
     data = postings.select("*", text.alias("_text"), job_family().alias("_family"))
-    stages = [
+    featurize = Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
         StopWordsRemover(inputCol="_tokens", outputCol="_words"),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=features),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
-        StringIndexer(inputCol="_family", outputCol="_label"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                           probabilityCol="_prob", maxIter=30, regParam=0.01, family="multinomial"),
-    ]
-    labelled = data.where(F.col("_family").isNotNull())
-    train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    model = Pipeline(stages=stages).fit(train)
+        HashingTF(inputCol="_words", outputCol="_features", numFeatures=features),
+    ]).fit(data)
+    vectors = featurize.transform(data).drop("_text", "_tokens", "_words").checkpoint()
+    labelled = vectors.where(F.col("_family").isNotNull())
+    indexer = StringIndexer(inputCol="_family", outputCol="_label").fit(labelled)
+    train, test = indexer.transform(labelled).randomSplit([1 - holdout, holdout], seed)
+    model = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
+                       probabilityCol="_prob", modelType="multinomial", smoothing=1.0).fit(train)
     accuracy = MulticlassClassificationEvaluator(labelCol="_label", predictionCol="_pred",
                                                  metricName="accuracy").evaluate(model.transform(test))
-    labels = model.stages[4].labels
-    unclear = model.transform(data.where(F.col("_family").isNull()).withColumn("_family", F.lit(labels[0])))
-    names = F.array(*[F.lit(x) for x in labels])
+    names = F.array(*[F.lit(x) for x in indexer.labels])
+    unclear = model.transform(vectors.where(F.col("_family").isNull()))
     rows = unclear.select(*postings.columns,
                           F.element_at(names, F.col("_pred").cast("int") + 1).alias("family"),
                           F.array_max(vector_to_array("_prob")).alias("confidence"))
@@ -132,19 +135,23 @@ def topic_groups(docs: DataFrame, text_col: str, k: int = 8, max_iter: int = 20,
                  seed: int = 7, top_terms: int = 8) -> DataFrame:
     """Latent Dirichlet allocation over ``text_col``; every input row gets its
     main ``topic``, that topic's weight and the topic's top terms."""
+    checkpoint_root(docs.sparkSession)
     tokens = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="[^\\p{L}]+", minTokenLength=3)
     words = StopWordsRemover(inputCol="_tokens", outputCol="_words")
     counts = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=vocab, minDF=3.0)
+    featurize = Pipeline(stages=[tokens, words, counts]).fit(docs)
+    # LDA passes over its input once per iteration: tokenise once and read the
+    # checkpointed term counts from then on.
+    vectors = featurize.transform(docs).drop("_tokens", "_words").checkpoint()
     lda = LDA(featuresCol="_counts", k=k, maxIter=max_iter, seed=seed, optimizer="online",
-              topicDistributionCol="_mix")
-    model = Pipeline(stages=[tokens, words, counts, lda]).fit(docs)
-    vocabulary = model.stages[2].vocabulary
-    described = model.stages[3].describeTopics(top_terms).collect()
+              topicDistributionCol="_mix").fit(vectors)
+    vocabulary = featurize.stages[2].vocabulary
+    described = lda.describeTopics(top_terms).collect()
     terms = {r["topic"]: [vocabulary[i] for i in r["termIndices"]] for r in described}
     term_map = F.create_map(*[x for t in sorted(terms) for x in (F.lit(t), F.array(*[F.lit(w) for w in terms[t]]))])
     mix = vector_to_array("_mix")
     weight = F.array_max(mix)
     topic = F.array_position(mix, weight) - 1
-    return (model.transform(docs)
+    return (lda.transform(vectors)
             .select(*docs.columns, topic.cast("int").alias("topic"), weight.alias("topic_weight"))
             .withColumn("topic_terms", term_map[F.col("topic")]))
