@@ -2,7 +2,7 @@
 
     python -m hirelake ingest --text DIR --json DIR --csv DIR --pdf DIR --image DIR \\
         --table OUT --checkpoint CKPT [--trigger-seconds 10] [--max-files-per-trigger 1] \\
-        [--lineage] [--backfill]
+        [--lineage] [--backfill] [--partition-by COLUMN ...]
 
 ``ingest`` runs the streaming ingest until interrupted (``--backfill``
 processes what has landed and stops).  Any subset of folders may be given.
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--max-files-per-trigger", type=int, default=1)
     run.add_argument("--lineage", action="store_true", help="add source_type and source_path columns")
     run.add_argument("--backfill", action="store_true", help="process what has landed, then stop")
+    run.add_argument("--partition-by", nargs="*", default=None, help="columns that lay out the table's folders")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("hirelake-ingest").getOrCreate()
@@ -36,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
                                     image=args.image)
     query = ingest.start_ingest(spark, folders, args.table, args.checkpoint,
                                 trigger_seconds=args.trigger_seconds, available_now=args.backfill,
-                                max_files_per_trigger=args.max_files_per_trigger, lineage=args.lineage)
+                                max_files_per_trigger=args.max_files_per_trigger, lineage=args.lineage,
+                                partition_by=args.partition_by)
     try:
         query.awaitTermination()
     except KeyboardInterrupt:

@@ -105,18 +105,22 @@ def start_ingest(spark: SparkSession, folders: LandingFolders, table_path: str,
                  trigger_seconds: float | None = 10.0, available_now: bool = False,
                  max_files_per_trigger: int | None = None, lineage: bool = False,
                  pdf_decoder: str | None = None, image_decoder: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
+                 query_name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Start the streaming ingest into ``table_path`` (append-only Parquet).
 
     ``available_now`` processes everything already landed and stops (a
     backfill); otherwise a processing-time trigger runs every
     ``trigger_seconds``.  ``max_files_per_trigger`` caps the new files each
-    source admits per micro-batch.
+    source admits per micro-batch.  ``partition_by`` lays the table out in
+    folders by those columns (for example ``source_type`` with lineage), so
+    readers filtering on them skip whole folders.
     """
     rows = posting_rows(spark, folders, stream=True, max_files_per_trigger=max_files_per_trigger,
                         lineage=lineage, pdf_decoder=pdf_decoder, image_decoder=image_decoder)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

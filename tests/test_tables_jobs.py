@@ -106,9 +106,11 @@ def test_command_line_backfill(spark, scratch_dir):
     with open(os.path.join(root, "a.txt"), "w") as f:
         f.write("Position: Data Engineer\nClass Code: 0417\n")
     table, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
-    main(["ingest", "--text", root, "--table", table, "--checkpoint", ckpt, "--backfill", "--lineage"])
+    main(["ingest", "--text", root, "--table", table, "--checkpoint", ckpt, "--backfill", "--lineage",
+          "--partition-by", "source_type"])
     row = spark.read.parquet(table).first()
     assert (row["position"], row["classcode"], row["source_type"]) == ("Data Engineer", "0417", "TEXT")
+    assert os.path.isdir(os.path.join(table, "source_type=TEXT"))
 
 
 def test_extracted_view_serves_sql(spark):
