@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.plans.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -20,11 +22,15 @@ def dense_rank_by(df: DataFrame, value: str, descending: bool = True, name: str
     ``descending``).  Equal values share a rank; NULL values rank last."""
     order: Column = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     distinct = df.select(value).distinct().orderBy(order)
+    # Row ids depend on how the sort split the rows, so the numbered table is
+    # checkpointed: both uses below (and any recomputation after a lost
+    # executor) then see the same numbers.
+    checkpoint_root(df.sparkSession)
     numbered = distinct.withColumn("_id", F.monotonically_increasing_id()).select(
         value,
         F.shiftright("_id", _LOCAL_BITS).alias("_part"),
         (F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_local"),
-    )
+    ).checkpoint()
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
