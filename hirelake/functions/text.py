@@ -47,10 +47,6 @@ def capture(text: Column, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    return text.rlike(pattern)
-
-
 def strip(text: Column) -> Column:
     """Remove leading and trailing whitespace as Python's str.strip() does."""
     return F.btrim(text, F.lit(PY_WHITESPACE))
@@ -71,16 +67,6 @@ def lines(text: Column, limit: int) -> Column:
     return F.slice(F.split(text, "\n", -1), 1, limit)
 
 
-def section(text: Column, start: str, stops: list[str], ignore_case: bool) -> Column:
-    """Stripped text between the first ``start`` and the nearest following stop
-    word (or the end).  NULL when ``start`` is absent, '' when the section is
-    empty.  Start and stop words are literals and match anywhere, even inside
-    words.  ``start`` and ``stops`` are regex fragments."""
-    alternatives = "|".join(stops) + "|$"
-    flags = "si" if ignore_case else "s"
-    return strip(capture(text, rx(f"{start}(.*?)(?:{alternatives})", flags)))
-
-
 def normalize_title(text: Column) -> Column:
     """Grouping key for titles: outer whitespace removed, inner runs collapsed to
     one space, upper-cased; NULL or '' gives NULL."""

@@ -24,6 +24,8 @@ CASES = [
     (fx.position, "Acme Corp\nData Engineering team", "Acme Corp Data Engineer"),
     (fx.position, "2024\nSales Director (EMEA)", "Sales Director EMEA"),
     (fx.position, "Barista!", "Barista!"),
+    (fx.position, "İAB Data Scientist", "İAB Data Scientist"),
+    (fx.position, "\u212aey Account Manager", "\u212aey Account Manager"),
     (fx.position, "", ""),
     (fx.class_code, "classcode:\n0042x", "0042"),
     (fx.class_code, "Job ID: 1234", None),

@@ -48,3 +48,19 @@ def test_rendered_orders_recover_values(spark, small_tables):
     got = out.drop("application_location")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert out.count() == orders.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sql_functions_equal_column_extractors(spark, data_root, folder):
+    from hirelake.functions import fields as fx
+
+    names = fx.register_sql_functions(spark)
+    texts = spark.read.parquet(os.path.join(data_root, folder, "documents.parquet")).select("text").unionByName(
+        spark.read.parquet(os.path.join(data_root, folder, "text_files.parquet")).select(F.col("value").alias("text")))
+    texts.createOrReplaceTempView("texts_for_sql_functions")
+    via_sql = spark.sql("SELECT text, " + ", ".join(f"{n}(text) AS {n}" for n in names)
+                        + " FROM texts_for_sql_functions")
+    via_columns = texts.select("text", *[getattr(fx, n.removeprefix("posting_"))(F.col("text")).alias(n)
+                                         for n in names])
+    assert via_sql.exceptAll(via_columns).count() == 0
+    assert via_columns.exceptAll(via_sql).count() == 0
