@@ -11,7 +11,10 @@ maps one dialect onto the other:
 * Python's ``\\s`` also matches U+001C..U+001F, which Java's does not, so
   whitespace is spelled ``[\\s\\x{1c}-\\x{1f}]``;
 * Python's ``\\w`` is letters, numbers and ``_`` (Java's Unicode ``\\w`` also
-  takes combining marks), so word characters are spelled ``[\\p{L}\\p{N}_]``.
+  takes combining marks), so word characters are spelled ``[\\p{L}\\p{N}_]``;
+* under case-insensitive matching Python's ``[A-Z]`` also takes letters whose
+  lower case falls in ``a-z`` (dotted capital I, Kelvin sign), while Java
+  tests each range on its own, so such classes are spelled ``[A-Za-z]``.
 
 All helpers return native Column expressions, so extraction stays inside
 whole-stage code generation with no Python worker in the plan.
