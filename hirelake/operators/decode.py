@@ -140,3 +140,18 @@ def decode_documents(files: DataFrame, decoder: str, observation: Observation |
 def default_decoder(kind: str) -> str:
     """The real decoder for a document kind (``PDF`` or ``IMAGE``)."""
     return {"PDF": "pdf_text", "IMAGE": "image_ocr"}[kind]
+
+
+def decode_by_kind(files: DataFrame, pdf_decoder: str = "pdf_text", image_decoder: str = "image_ocr",
+                   observation: Observation | None = None) -> DataFrame:
+    """Decode selected files (with ``kind`` PDF or IMAGE) with the decoder for
+    their kind, in one job: ``(path, kind, extracted_text, decode_error)``."""
+    parts = []
+    for kind, decoder in (("PDF", pdf_decoder), ("IMAGE", image_decoder)):
+        decoded = decode_documents(files.where(F.col("kind") == kind), decoder)
+        parts.append(decoded.select("path", F.lit(kind).alias("kind"), "extracted_text", "decode_error"))
+    out = parts[0].unionByName(parts[1])
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("files"),
+                          F.sum(F.col("decode_error").cast("long")).alias("decode_errors"))
+    return out

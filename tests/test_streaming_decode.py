@@ -136,3 +136,16 @@ def test_streaming_decode_reports_errors_per_batch(spark, scratch_dir):
                if (p.get("observedMetrics") or {}).get("pdf_decode")]
     assert {"files": 2, "decode_errors": 1} in metrics
     assert sorted(r[0] for r in spark.read.parquet(table).select("position").collect()) == ["", "Data Engineer"]
+
+
+def test_decode_by_kind_uses_each_kinds_decoder(spark):
+    from hirelake.operators.decode import decode_by_kind
+
+    rows = [("x/a.pdf", T0, 1, b"pdf text"), ("x/b.png", T0, 1, b"\xff"), ("x/c.jpg", T0, 1, b"ocr text")]
+    files = select_documents(spark.createDataFrame(rows, "path string, modification_time timestamp, "
+                                                         "length bigint, content binary"))
+    obs = Observation("by_kind")
+    got = {tuple(r) for r in decode_by_kind(files, "utf8", "utf8", obs).collect()}
+    assert got == {("x/a.pdf", "PDF", "pdf text", False), ("x/b.png", "IMAGE", "", True),
+                   ("x/c.jpg", "IMAGE", "ocr text", False)}
+    assert obs.get == {"files": 3, "decode_errors": 1}
