@@ -318,14 +318,38 @@ def sql_function_bodies(param: str = "doc") -> dict[str, tuple[str, str]]:
     return {name: (rule(SQL, param), rtype) for name, (rule, rtype) in SQL_FUNCTIONS.items()}
 
 
+# Posting column -> SQL function suffix that fills it.
+POSTING_SQL_FIELDS = {
+    "file_name": "file_name", "position": "position", "classcode": "class_code",
+    "salary_start": "salary", "salary_end": "salary", "start_date": "start_date", "req": "requirements",
+    "benefits": "benefits", "duties": "duties", "selection": "selection",
+    "experience_length": "experience", "education_length": "education",
+    "application_location": "location",
+}
+POSTING_SQL_TYPE = ("STRUCT<file_name: STRING, position: STRING, classcode: STRING, salary_start: DOUBLE, "
+                    "salary_end: DOUBLE, start_date: DATE, req: STRING, benefits: STRING, duties: STRING, "
+                    "selection: STRING, experience_length: STRING, education_length: STRING, "
+                    "application_location: STRING>")
+
+
 def register_sql_functions(spark: SparkSession, prefix: str = "posting_") -> list[str]:
     """Register every rule as a temporary SQL function ``<prefix><name>(doc)``
-    (for example ``posting_position(value)``) so SQL users get the same
-    extraction; Spark inlines the bodies, so they run as native expressions.
-    Returns the registered names."""
+    (for example ``posting_position(value)``), plus ``<prefix>fields(doc)``
+    returning the whole posting row as a struct, so SQL users get the same
+    extraction (``SELECT p.* FROM (SELECT posting_fields(value) AS p FROM
+    texts)``).  Spark
+    inlines the bodies, so they run as native expressions.  Returns the
+    per-field function names."""
+    bodies = sql_function_bodies()
     names = []
-    for name, (body, rtype) in sql_function_bodies().items():
+    for name, (body, rtype) in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{name}(doc STRING) "
                   f"RETURNS {rtype} RETURN {body}")
         names.append(prefix + name)
+    parts = []
+    for column, name in POSTING_SQL_FIELDS.items():
+        value = bodies[name][0]
+        parts.append(f"'{column}', ({value}).{column}" if name == "salary" else f"'{column}', {value}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}fields(doc STRING) "
+              f"RETURNS {POSTING_SQL_TYPE} RETURN named_struct({', '.join(parts)})")
     return names

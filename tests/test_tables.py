@@ -64,3 +64,8 @@ def test_sql_functions_equal_column_extractors(spark, data_root, folder):
                                          for n in names])
     assert via_sql.exceptAll(via_columns).count() == 0
     assert via_columns.exceptAll(via_sql).count() == 0
+    rows_sql = spark.sql("SELECT text, p.* FROM (SELECT text, posting_fields(text) AS p "
+                         "FROM texts_for_sql_functions)")
+    rows_columns = texts.select("text", *posting_columns(F.col("text")))
+    assert rows_sql.columns == rows_columns.columns
+    assert rows_sql.exceptAll(rows_columns).count() == 0 and rows_columns.exceptAll(rows_sql).count() == 0
