@@ -38,9 +38,6 @@ from hirelake.sources.landing import (
     read_text_folder,
 )
 
-LINEAGE_COLUMNS = ["source_type", "source_path"]
-
-
 @dataclass(frozen=True)
 class LandingFolders:
     """Landing folder per format; any subset may be configured."""

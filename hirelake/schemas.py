@@ -54,5 +54,3 @@ RECORD_COLUMNS = [f.name for f in RECORD.fields]
 
 # Landed-file tables: one row per file in a landing folder.
 LANDED_TEXT = "path string, modification_time timestamp, length bigint, value string"
-LANDED_BODY = "path string, modification_time timestamp, length bigint, body string"
-LANDED_BINARY = "path string, modification_time timestamp, length bigint, content binary"
