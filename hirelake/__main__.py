@@ -4,8 +4,12 @@
         --table OUT --checkpoint CKPT [--trigger-seconds 10] [--max-files-per-trigger 1] \\
         [--lineage] [--backfill] [--partition-by COLUMN ...]
 
+    python -m hirelake run JOB --tables DIR --output OUT
+
 ``ingest`` runs the streaming ingest until interrupted (``--backfill``
 processes what has landed and stops).  Any subset of folders may be given.
+``run`` runs one job over a folder of stored tables (``<DIR>/<table>.parquet``)
+and writes its result to ``OUT`` as Parquet; ``run --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -30,8 +34,25 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--lineage", action="store_true", help="add source_type and source_path columns")
     run.add_argument("--backfill", action="store_true", help="process what has landed, then stop")
     run.add_argument("--partition-by", nargs="*", default=None, help="columns that lay out the table's folders")
+    job = sub.add_parser("run", help="run a job over stored tables and write its result")
+    job.add_argument("name", nargs="?", help="job name")
+    job.add_argument("--tables", help="folder holding <table>.parquet")
+    job.add_argument("--output", help="result folder (Parquet, overwritten)")
+    job.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
 
+    if args.command == "run":
+        from hirelake.plans.jobs import JOBS
+
+        if args.list or not args.name:
+            print("\n".join(sorted(JOBS)))
+            return
+        if args.name not in JOBS or not args.tables or not args.output:
+            parser.error("run needs a known job name, --tables and --output")
+        spark = SparkSession.builder.appName(f"hirelake-{args.name}").getOrCreate()
+        JOBS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
+        return
+
     spark = SparkSession.builder.appName("hirelake-ingest").getOrCreate()
     folders = ingest.LandingFolders(text=args.text, json=args.json, csv=args.csv, pdf=args.pdf,
                                     image=args.image)

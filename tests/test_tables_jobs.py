@@ -121,3 +121,13 @@ def test_extracted_view_serves_sql(spark):
     row = catalog.run_sql(spark, "SELECT path, position, classcode, (salary_start + salary_end) / 2 AS mid "
                                  "FROM texts_as_postings").first()
     assert tuple(row) == ("a", "Data Engineer", "0417", 2.0)
+
+
+def test_command_line_runs_a_report(spark, small_tables, scratch_dir):
+    from hirelake.__main__ import main
+    from hirelake.plans import reports
+
+    out = os.path.join(scratch_dir, "bench")
+    main(["run", "salary_benchmark", "--tables", small_tables, "--output", out])
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(tuple(r) for r in reports.salary_benchmark(spark, small_tables).collect())
