@@ -6,7 +6,10 @@ class code may hold a third of all rows.  Grouping therefore always uses
 aggregates that combine map-side before the shuffle (counts, sums, min/max,
 struct max, percentile buffers keyed by value), windows only run over
 already-aggregated rows, and whole-table ordering uses the range-partitioned
-helpers in :mod:`hirelake.operators.ranking`.
+helpers in :mod:`hirelake.operators.ranking`.  Rows without a title are
+grouped and their group dropped after aggregation: a filter on the
+normalised title before it would be pushed under the projection and evaluate
+the normalisation twice per row.
 """
 
 from __future__ import annotations
@@ -60,8 +63,9 @@ def hiring_trends(postings: DataFrame) -> DataFrame:
     """Postings per normalised title and month, and the change from that
     title's previous month with postings."""
     monthly = (postings.select(title_key().alias("position"), month_of().alias("month"))
-               .where(F.col("position").isNotNull() & F.col("month").isNotNull())
-               .groupBy("position", "month").agg(F.count(F.lit(1)).alias("postings")))
+               .where(F.col("month").isNotNull())
+               .groupBy("position", "month").agg(F.count(F.lit(1)).alias("postings"))
+               .where(F.col("position").isNotNull()))
     w = Window.partitionBy("position").orderBy("month")
     return monthly.select(
         "position", "month", "postings",
@@ -74,12 +78,13 @@ def salary_benchmark(postings: DataFrame) -> DataFrame:
     """Count, min, exact median and max salary midpoint per normalised title,
     with the dense rank of the median (1 = highest)."""
     stats = (postings.select(title_key().alias("position"), midpoint().alias("mid"))
-             .where(F.col("position").isNotNull() & F.col("mid").isNotNull())
+             .where(F.col("mid").isNotNull())
              .groupBy("position")
              .agg(F.count(F.lit(1)).alias("postings"),
                   F.min("mid").alias("min_midpoint"),
                   F.percentile("mid", 0.5).alias("median_midpoint"),
-                  F.max("mid").alias("max_midpoint")))
+                  F.max("mid").alias("max_midpoint"))
+             .where(F.col("position").isNotNull()))
     # The ranking reads the per-title table three times; write it once to the
     # shared checkpoint folder so the posting table is scanned only once.
     checkpoint_root(postings.sparkSession)
@@ -99,8 +104,9 @@ def job_board(postings: DataFrame, key: str = "classcode") -> DataFrame:
 
 def top_positions(postings: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most posted normalised titles; ties by title (code point)."""
-    counts = (postings.select(title_key().alias("position")).where(F.col("position").isNotNull())
-              .groupBy("position").agg(F.count(F.lit(1)).alias("postings")))
+    counts = (postings.select(title_key().alias("position"))
+              .groupBy("position").agg(F.count(F.lit(1)).alias("postings"))
+              .where(F.col("position").isNotNull()))
     top = counts.orderBy(F.col("postings").desc(), F.col("position").asc()).limit(n)
     w = Window.orderBy(F.col("postings").desc(), F.col("position").asc())
     return top.select("position", "postings", F.row_number().over(w).cast("int").alias("rank"))
@@ -128,11 +134,11 @@ def salary_outliers_by_position(postings: DataFrame, min_rows: int = 4, k: float
     normalised title (titles with at least ``min_rows`` midpoints)."""
     rows = (postings.select(title_key().alias("position"), "classcode", "file_name",
                             midpoint().alias("midpoint"))
-            .where(F.col("position").isNotNull() & F.col("midpoint").isNotNull()))
+            .where(F.col("midpoint").isNotNull()))
     fences = (rows.groupBy("position")
               .agg(F.count(F.lit(1)).alias("_n"),
                    F.percentile("midpoint", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-              .where(F.col("_n") >= min_rows)
+              .where(F.col("position").isNotNull() & (F.col("_n") >= min_rows))
               .select("position", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     return (rows.join(fences, "position")
@@ -166,8 +172,8 @@ def salary_trend_by_month(postings: DataFrame) -> DataFrame:
 def degree_mix_by_position(postings: DataFrame) -> DataFrame:
     """Share of each stated degree among the postings of each title."""
     pairs = (postings.select(title_key().alias("position"), "education_length")
-             .where(F.col("position").isNotNull())
-             .groupBy("position", "education_length").agg(F.count(F.lit(1)).alias("postings")))
+             .groupBy("position", "education_length").agg(F.count(F.lit(1)).alias("postings"))
+             .where(F.col("position").isNotNull()))
     return pairs.select("position", "education_length", "postings",
                         (F.col("postings") / F.sum("postings").over(Window.partitionBy("position")))
                         .alias("share"))
@@ -204,10 +210,11 @@ def approx_salary_quantiles(postings: DataFrame, accuracy: int = 10000) -> DataF
     """Approximate 10th/50th/90th midpoint percentiles per title (relative rank
     error about 1/accuracy); the count is exact."""
     return (postings.select(title_key().alias("position"), midpoint().alias("mid"))
-            .where(F.col("position").isNotNull() & F.col("mid").isNotNull())
+            .where(F.col("mid").isNotNull())
             .groupBy("position")
             .agg(F.count(F.lit(1)).alias("postings"),
                  F.percentile_approx("mid", [0.1, 0.5, 0.9], accuracy).alias("_p"))
+            .where(F.col("position").isNotNull())
             .select("position", "postings", F.col("_p")[0].alias("p10"),
                     F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90")))
 
@@ -281,10 +288,11 @@ def hourly_salary_postings(postings: DataFrame, ceiling: float = HOURLY_CEILING,
     mid = midpoint()
     yearly = F.when(mid < ceiling, mid * hours).otherwise(mid)
     return (postings.select(title_key().alias("position"), mid.alias("mid"), yearly.alias("yearly"))
-            .where(F.col("position").isNotNull() & F.col("mid").isNotNull())
+            .where(F.col("mid").isNotNull())
             .groupBy("position")
             .agg(F.count(F.lit(1)).alias("with_salary"),
                  F.count(F.when(F.col("mid") < ceiling, 1)).alias("hourly"),
                  F.avg("yearly").alias("mean_yearly_midpoint"))
+            .where(F.col("position").isNotNull())
             .select("position", "with_salary", "hourly",
                     (F.col("hourly") / F.col("with_salary")).alias("hourly_share"), "mean_yearly_midpoint"))

@@ -37,11 +37,14 @@ def skill_demand_by_month(postings: DataFrame) -> DataFrame:
 
 def skill_pair_cooccurrence(postings: DataFrame) -> DataFrame:
     """How often two different skills are asked for in the same posting.
-    Pairs come from each posting's own (short) skill list, never from a join."""
-    s = F.array_sort(skills(F.col("req")))
+    Pairs come from each posting's own (short) skill list, never from a join.
+    The sorted skill list is computed once per row in its own projection, so
+    the pair-building lambdas reuse it instead of re-parsing the text."""
+    lists = postings.select(F.array_sort(skills(F.col("req"))).alias("_s"))
+    s = F.col("_s")
     pairs = F.flatten(F.transform(
         s, lambda a, i: F.transform(F.slice(s, i + 2, F.size(s)), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
-    return (postings.select(F.explode(F.when(F.size(s) > 1, pairs)).alias("p"))
+    return (lists.select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.skill_a").alias("skill_a"), F.col("p.skill_b").alias("skill_b"))
             .agg(F.count(F.lit(1)).alias("postings")))
 
