@@ -7,9 +7,8 @@ aggregates that combine map-side before the shuffle (counts, sums, min/max,
 struct max, percentile buffers keyed by value), windows only run over
 already-aggregated rows, and whole-table ordering uses the range-partitioned
 helpers in :mod:`hirelake.operators.ranking`.  Rows without a title are
-grouped and their group dropped after aggregation: a filter on the
-normalised title before it would be pushed under the projection and evaluate
-the normalisation twice per row.
+grouped and their group dropped after aggregation (:func:`titled`), so the
+title normalisation runs once per row.
 """
 
 from __future__ import annotations
@@ -38,6 +37,14 @@ def month_of(col: str = "start_date") -> Column:
     return F.trunc(F.col(col), "month")
 
 
+def titled(groups: DataFrame, count_col: str) -> DataFrame:
+    """Drop the group of rows without a title from per-title aggregates.  The
+    predicate also reads the aggregate column: a filter on the grouping key
+    alone is pushed below the aggregation and under the projection, where it
+    would evaluate the title normalisation a second time for every row."""
+    return groups.where(F.when(F.col(count_col) > 0, F.col("position")).isNotNull())
+
+
 def market_summary(postings: DataFrame) -> DataFrame:
     """Postings and mean salary midpoint by degree and years of experience,
     with a subtotal per degree (grouping_level 1) and a grand total (3)."""
@@ -65,7 +72,7 @@ def hiring_trends(postings: DataFrame) -> DataFrame:
     monthly = (postings.select(title_key().alias("position"), month_of().alias("month"))
                .where(F.col("month").isNotNull())
                .groupBy("position", "month").agg(F.count(F.lit(1)).alias("postings"))
-               .where(F.col("position").isNotNull()))
+               .transform(lambda g: titled(g, "postings")))
     w = Window.partitionBy("position").orderBy("month")
     return monthly.select(
         "position", "month", "postings",
@@ -84,7 +91,7 @@ def salary_benchmark(postings: DataFrame) -> DataFrame:
                   F.min("mid").alias("min_midpoint"),
                   F.percentile("mid", 0.5).alias("median_midpoint"),
                   F.max("mid").alias("max_midpoint"))
-             .where(F.col("position").isNotNull()))
+             .transform(lambda g: titled(g, "postings")))
     # The ranking reads the per-title table three times; write it once to the
     # shared checkpoint folder so the posting table is scanned only once.
     checkpoint_root(postings.sparkSession)
@@ -106,7 +113,7 @@ def top_positions(postings: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most posted normalised titles; ties by title (code point)."""
     counts = (postings.select(title_key().alias("position"))
               .groupBy("position").agg(F.count(F.lit(1)).alias("postings"))
-              .where(F.col("position").isNotNull()))
+              .transform(lambda g: titled(g, "postings")))
     top = counts.orderBy(F.col("postings").desc(), F.col("position").asc()).limit(n)
     w = Window.orderBy(F.col("postings").desc(), F.col("position").asc())
     return top.select("position", "postings", F.row_number().over(w).cast("int").alias("rank"))
@@ -138,10 +145,15 @@ def salary_outliers_by_position(postings: DataFrame, min_rows: int = 4, k: float
     fences = (rows.groupBy("position")
               .agg(F.count(F.lit(1)).alias("_n"),
                    F.percentile("midpoint", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-              .where(F.col("position").isNotNull() & (F.col("_n") >= min_rows))
+              .transform(lambda g: titled(g, "_n"))
+              .where(F.col("_n") >= min_rows)
               .select("position", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
-    return (rows.join(fences, "position")
+    # A null-safe key stops Spark from inferring a "title is not null" filter
+    # that it would push under the projection; untitled rows still find no
+    # partner because their group was dropped from the fences.
+    joined = rows.join(fences.withColumnRenamed("position", "_pos"), rows["position"].eqNullSafe(F.col("_pos")))
+    return (joined
             .where((F.col("midpoint") < F.col("q1") - k * iqr) | (F.col("midpoint") > F.col("q3") + k * iqr))
             .select("position", "classcode", "file_name", "midpoint", "q1", "q3"))
 
@@ -173,7 +185,7 @@ def degree_mix_by_position(postings: DataFrame) -> DataFrame:
     """Share of each stated degree among the postings of each title."""
     pairs = (postings.select(title_key().alias("position"), "education_length")
              .groupBy("position", "education_length").agg(F.count(F.lit(1)).alias("postings"))
-             .where(F.col("position").isNotNull()))
+             .transform(lambda g: titled(g, "postings")))
     return pairs.select("position", "education_length", "postings",
                         (F.col("postings") / F.sum("postings").over(Window.partitionBy("position")))
                         .alias("share"))
@@ -214,7 +226,7 @@ def approx_salary_quantiles(postings: DataFrame, accuracy: int = 10000) -> DataF
             .groupBy("position")
             .agg(F.count(F.lit(1)).alias("postings"),
                  F.percentile_approx("mid", [0.1, 0.5, 0.9], accuracy).alias("_p"))
-            .where(F.col("position").isNotNull())
+            .transform(lambda g: titled(g, "postings"))
             .select("position", "postings", F.col("_p")[0].alias("p10"),
                     F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90")))
 
@@ -293,6 +305,6 @@ def hourly_salary_postings(postings: DataFrame, ceiling: float = HOURLY_CEILING,
             .agg(F.count(F.lit(1)).alias("with_salary"),
                  F.count(F.when(F.col("mid") < ceiling, 1)).alias("hourly"),
                  F.avg("yearly").alias("mean_yearly_midpoint"))
-            .where(F.col("position").isNotNull())
+            .transform(lambda g: titled(g, "with_salary"))
             .select("position", "with_salary", "hourly",
                     (F.col("hourly") / F.col("with_salary")).alias("hourly_share"), "mean_yearly_midpoint"))

@@ -67,3 +67,10 @@ def test_hot_title_and_code_give_exact_answers(spark, scratch_dir):
         want = [tuple(r) for r in con.execute(reports.report_sql(name)).fetchall()]
         ok, msg = same_bag(got, want)
         assert ok, (name, msg)
+
+
+def test_title_normalisation_is_not_repeated_in_filters(spark, small_tables):
+    for name in ("hiring_trends", "top_positions", "degree_mix_by_position", "approx_salary_quantiles",
+                 "hourly_salary_postings", "salary_outliers_by_position"):
+        plan = executed(getattr(reports, name)(spark, small_tables))
+        assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line], name
