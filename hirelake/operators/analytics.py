@@ -200,11 +200,14 @@ def experience_years(col: str = "experience_length") -> Column:
 
 def experience_salary_curve(postings: DataFrame) -> DataFrame:
     """Postings and mean midpoint by years of experience asked for."""
+    # Rows whose experience is not a number of years form the NULL group,
+    # dropped after aggregation (a filter before it would parse every value
+    # twice); the predicate reads the aggregate so it stays there.
     return (postings.select(experience_years().alias("years"), midpoint().alias("mid"))
-            .where(F.col("years").isNotNull())
             .groupBy("years")
             .agg(F.count(F.lit(1)).alias("postings"), F.count("mid").alias("with_salary"),
-                 F.avg("mid").alias("mean_midpoint")))
+                 F.avg("mid").alias("mean_midpoint"))
+            .where(F.when(F.col("postings") > 0, F.col("years")).isNotNull()))
 
 
 def postings_per_class_code(postings: DataFrame) -> DataFrame:

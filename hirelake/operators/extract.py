@@ -73,3 +73,15 @@ def normalize_records(df: DataFrame, keep: list[str] | None = None) -> DataFrame
         F.col("education_length"),
         F.col("application_location"),
     )
+
+
+def keep_rows(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, as ``columns``.
+
+    For conditions over columns that extraction derives from long texts.  An
+    ordinary filter on such a column is pushed beneath the projection that
+    computes it, so every row would run the extraction once for the filter
+    and again for the output.  Emitting kept rows through a generator (one
+    element or none per row) keeps a single evaluation.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
