@@ -74,3 +74,12 @@ def test_title_normalisation_is_not_repeated_in_filters(spark, small_tables):
                  "hourly_salary_postings", "salary_outliers_by_position"):
         plan = executed(getattr(reports, name)(spark, small_tables))
         assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line], name
+
+
+def test_stream_filters_do_not_repeat_extraction(spark, small_tables):
+    from hirelake.streaming import landed as st
+
+    texts = spark.read.parquet(f"{small_tables}/text_files.parquet")
+    for df in (st.late_files(texts), st.salary_sliding_mean(texts)):
+        plan = executed(df)
+        assert not [line for line in plan.splitlines() if "Filter" in line and "regexp" in line]
