@@ -65,8 +65,8 @@ def salary_kmeans_bands(postings: DataFrame, k: int = 5) -> DataFrame:
     over those pairs (one global aggregate with a conditional sum per band)
     that assigns every value to its nearest centre and returns, per band, the
     weighted sum, row count and range, plus how many rows changed band since
-    the last round.  Only that one row reaches the driver.  Rounds stop when no row changes band.  Bands are numbered by
-    increasing centre.
+    the last round.  Only that one row reaches the driver.  Rounds stop when
+    no row changes band.  Bands are numbered by increasing centre.
     """
     empty = "band int, centre double, postings bigint, min_midpoint double, max_midpoint double"
     values = (postings.select(midpoint().alias("m")).where(F.col("m").isNotNull())

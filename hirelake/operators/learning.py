@@ -148,7 +148,8 @@ def topic_groups(docs: DataFrame, text_col: str, k: int = 8, max_iter: int = 20,
     vocabulary = featurize.stages[2].vocabulary
     described = lda.describeTopics(top_terms).collect()
     terms = {r["topic"]: [vocabulary[i] for i in r["termIndices"]] for r in described}
-    term_map = F.create_map(*[x for t in sorted(terms) for x in (F.lit(t), F.array(*[F.lit(w) for w in terms[t]]))])
+    term_map = F.create_map(*[x for t in sorted(terms)
+                              for x in (F.lit(t), F.array(*[F.lit(w) for w in terms[t]]))])
     mix = vector_to_array("_mix")
     weight = F.array_max(mix)
     topic = F.array_position(mix, weight) - 1

@@ -42,8 +42,12 @@ def skill_pair_cooccurrence(postings: DataFrame) -> DataFrame:
     the pair-building lambdas reuse it instead of re-parsing the text."""
     lists = postings.select(F.array_sort(skills(F.col("req"))).alias("_s"))
     s = F.col("_s")
-    pairs = F.flatten(F.transform(
-        s, lambda a, i: F.transform(F.slice(s, i + 2, F.size(s)), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
+
+    def later_pairs(a, i):
+        return F.transform(F.slice(s, i + 2, F.size(s)),
+                           lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))
+
+    pairs = F.flatten(F.transform(s, later_pairs))
     return (lists.select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.skill_a").alias("skill_a"), F.col("p.skill_b").alias("skill_b"))
             .agg(F.count(F.lit(1)).alias("postings")))
