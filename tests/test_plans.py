@@ -83,3 +83,21 @@ def test_stream_filters_do_not_repeat_extraction(spark, small_tables):
     for df in (st.late_files(texts), st.salary_sliding_mean(texts)):
         plan = executed(df)
         assert not [line for line in plan.splitlines() if "Filter" in line and "regexp" in line]
+
+
+def test_listing_parallelism_respects_the_session(spark):
+    from hirelake.plans.session import LISTING_PARALLELISM, bound_listing_parallelism
+
+    previous = spark.conf.get(LISTING_PARALLELISM, None)
+    try:
+        spark.conf.set(LISTING_PARALLELISM, "123")
+        bound_listing_parallelism(spark)
+        assert spark.conf.get(LISTING_PARALLELISM) == "123"
+        spark.conf.unset(LISTING_PARALLELISM)
+        bound_listing_parallelism(spark)
+        assert spark.conf.get(LISTING_PARALLELISM) == str(spark.sparkContext.defaultParallelism)
+    finally:
+        if previous is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, previous)
