@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelake.functions.text import strip
-from hirelake.schemas import POSTING_COLUMNS
+from hirelake.schemas import POSTING, POSTING_COLUMNS
 
 # Rules a posting can fail, in report order; 'valid' counts rows failing none.
 RULES = ["no_position", "no_salary", "partial_salary", "reversed_salary", "no_start_date", "no_classcode"]
@@ -36,7 +37,7 @@ def validate_postings(postings: DataFrame, output_path: str) -> DataFrame:
     tagged = failed_rules(postings).withColumn(
         "status", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
     tagged.write.mode("overwrite").partitionBy("status").parquet(output_path)
-    written = postings.sparkSession.read.parquet(output_path).select("reasons")
+    written = _validated(postings.sparkSession, output_path).select("reasons")
     counts = written.agg(*[F.count(F.when(F.array_contains("reasons", r), 1)).alias(r) for r in RULES],
                          F.count(F.when(F.size("reasons") == 0, 1)).alias("valid"))
     names = RULES + ["valid"]
@@ -44,11 +45,20 @@ def validate_postings(postings: DataFrame, output_path: str) -> DataFrame:
     return counts.selectExpr(f"stack({len(names)}, {stacked}) as (reason, postings)")
 
 
+VALIDATED = T.StructType(POSTING.fields + [T.StructField("reasons", T.ArrayType(T.StringType())),
+                                          T.StructField("status", T.StringType())])
+
+
+def _validated(spark, output_path: str) -> DataFrame:
+    # An explicit schema reads the table even when a status has no rows.
+    return spark.read.schema(VALIDATED).parquet(output_path)
+
+
 def clean_rows(spark, output_path: str) -> DataFrame:
     """Rows of a validated table that failed no rule."""
-    return spark.read.parquet(f"{output_path}/status=clean")
+    return _validated(spark, output_path).where(F.col("status") == "clean").drop("reasons", "status")
 
 
 def quarantined_rows(spark, output_path: str) -> DataFrame:
     """Rows of a validated table that failed a rule, with ``reasons``."""
-    return spark.read.parquet(f"{output_path}/status=quarantine")
+    return _validated(spark, output_path).where(F.col("status") == "quarantine").drop("status")

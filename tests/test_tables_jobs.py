@@ -131,3 +131,12 @@ def test_command_line_runs_a_report(spark, small_tables, scratch_dir):
     main(["run", "salary_benchmark", "--tables", small_tables, "--output", out])
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(tuple(r) for r in reports.salary_benchmark(spark, small_tables).collect())
+
+
+def test_validation_of_all_clean_rows(spark, scratch_dir):
+    d = dt.date(2024, 1, 1)
+    rows = [{"position": "Dev", "classcode": "1", "salary_start": 1.0, "salary_end": 2.0, "start_date": d}]
+    out = os.path.join(scratch_dir, "validated")
+    counts = dict(tuple(r) for r in validate_postings(posting_rows(spark, rows), out).collect())
+    assert counts["valid"] == 1 and sum(counts.values()) == 1
+    assert quarantined_rows(spark, out).count() == 0 and clean_rows(spark, out).count() == 1
