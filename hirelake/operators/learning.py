@@ -2,8 +2,8 @@
 
 All training runs as distributed MLlib jobs (feature statistics and gradient
 sums are tree-aggregated across executors); only model coefficients reach the
-driver.  Each job holds out a random share of its labelled rows and reports
-the held-out score next to its predictions.
+driver.  Each job holds out a random share of its rows and reports the
+held-out score (RMSE, accuracy or log-perplexity) next to its results.
 """
 
 from __future__ import annotations
@@ -132,9 +132,12 @@ def position_family_classifier(postings: DataFrame, holdout: float = 0.2, seed:
 
 
 def topic_groups(docs: DataFrame, text_col: str, k: int = 8, max_iter: int = 20, vocab: int = 5000,
-                 seed: int = 7, top_terms: int = 8) -> DataFrame:
+                 seed: int = 7, top_terms: int = 8, holdout: float = 0.1) -> DataFrame:
     """Latent Dirichlet allocation over ``text_col``; every input row gets its
-    main ``topic``, that topic's weight and the topic's top terms."""
+    main ``topic``, that topic's weight and the topic's top terms.  The model
+    is fitted on a random ``1 - holdout`` share of the documents; its
+    log-perplexity on the rest (lower is better) is reported as
+    ``heldout_log_perplexity``."""
     checkpoint_root(docs.sparkSession)
     tokens = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="[^\\p{L}]+", minTokenLength=3)
     words = StopWordsRemover(inputCol="_tokens", outputCol="_words")
@@ -143,8 +146,10 @@ def topic_groups(docs: DataFrame, text_col: str, k: int = 8, max_iter: int = 20,
     # LDA passes over its input once per iteration: tokenise once and read the
     # checkpointed term counts from then on.
     vectors = featurize.transform(docs).drop("_tokens", "_words").checkpoint()
+    train, test = vectors.randomSplit([1 - holdout, holdout], seed)
     lda = LDA(featuresCol="_counts", k=k, maxIter=max_iter, seed=seed, optimizer="online",
-              topicDistributionCol="_mix").fit(vectors)
+              topicDistributionCol="_mix").fit(train)
+    perplexity = lda.logPerplexity(test) if holdout > 0 else None
     vocabulary = featurize.stages[2].vocabulary
     described = lda.describeTopics(top_terms).collect()
     terms = {r["topic"]: [vocabulary[i] for i in r["termIndices"]] for r in described}
@@ -155,4 +160,5 @@ def topic_groups(docs: DataFrame, text_col: str, k: int = 8, max_iter: int = 20,
     topic = F.array_position(mix, weight) - 1
     return (lda.transform(vectors)
             .select(*docs.columns, topic.cast("int").alias("topic"), weight.alias("topic_weight"))
-            .withColumn("topic_terms", term_map[F.col("topic")]))
+            .withColumn("topic_terms", term_map[F.col("topic")])
+            .withColumn("heldout_log_perplexity", F.lit(perplexity).cast("double")))

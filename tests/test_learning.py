@@ -68,3 +68,4 @@ def test_topics_tag_every_document(spark):
     out = learning.topic_groups(df, "text", k=3, max_iter=10).collect()
     assert len(out) == 300
     assert all(0 <= r["topic"] < 3 and 0 < r["topic_weight"] <= 1 and r["topic_terms"] for r in out)
+    assert 0 < out[0]["heldout_log_perplexity"] < 100
