@@ -149,3 +149,11 @@ def test_decode_by_kind_uses_each_kinds_decoder(spark):
     assert got == {("x/a.pdf", "PDF", "pdf text", False), ("x/b.png", "IMAGE", "", True),
                    ("x/c.jpg", "IMAGE", "ocr text", False)}
     assert obs.get == {"files": 3, "decode_errors": 1}
+
+
+def test_decoder_size_limit_and_spread(spark):
+    rows = [("x/small.pdf", T0, 3, b"abc"), ("x/big.pdf", T0, 5000, b"y" * 5000)]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+    got = {r["path"]: (r["extracted_text"], r["decode_error"])
+           for r in decode_documents(files, "utf8", max_bytes=1000, partitions=4).collect()}
+    assert got == {"x/small.pdf": ("abc", False), "x/big.pdf": ("", True)}
