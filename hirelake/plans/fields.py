@@ -111,8 +111,8 @@ def render_order_postings(orders: DataFrame, customer: DataFrame, nation: DataFr
     customer's nation and arithmetic on the order key (a reproducible load
     generator for the extractors)."""
     k = F.col("o_orderkey")
-    low = F.lit(60000) + (k % 97) * 1000
-    high = low + 10000 + (k % 31) * 1000
+    low = F.lit(60000) + F.pmod(k, F.lit(97)) * 1000
+    high = low + 10000 + F.pmod(k, F.lit(31)) * 1000
     places = customer.select("c_custkey", "c_nationkey").join(
         nation.select("n_nationkey", "n_name"), customer.c_nationkey == nation.n_nationkey, "left")
     joined = orders.select("o_orderkey", "o_custkey", "o_orderdate").join(
@@ -120,8 +120,8 @@ def render_order_postings(orders: DataFrame, customer: DataFrame, nation: DataFr
     titles = F.array(*[F.lit(t) for t in RENDER_TITLES])
     text = F.concat_ws(
         "\n",
-        F.concat(F.lit("Position: "), F.element_at(titles, (k % 7 + 1).cast("int"))),
-        F.concat(F.lit("Class Code: "), F.lpad((k % 997).cast("string"), 4, "0")),
+        F.concat(F.lit("Position: "), F.element_at(titles, (F.pmod(k, F.lit(7)) + 1).cast("int"))),
+        F.concat(F.lit("Class Code: "), F.lpad(F.pmod(k, F.lit(997)).cast("string"), 4, "0")),
         F.concat(F.lit("Salary Range: "), F.format_number(low, 0), F.lit(" - "), F.format_number(high, 0)),
         F.concat(F.lit("Start Date: "), F.coalesce(F.date_format("o_orderdate", "MMMM d, yyyy"), F.lit(""))),
         F.concat(F.lit("Application Location: "), F.coalesce(F.col("n_name"), F.lit(""))),
