@@ -29,8 +29,10 @@ def main(argv: list[str] | None = None) -> None:
         run.add_argument(f"--{kind}", help=f"{kind} landing folder")
     run.add_argument("--table", required=True, help="posting table folder (Parquet)")
     run.add_argument("--checkpoint", required=True, help="checkpoint folder belonging to that table")
-    run.add_argument("--trigger-seconds", type=float, default=10.0)
-    run.add_argument("--max-files-per-trigger", type=int, default=1)
+    run.add_argument("--trigger-seconds", type=float, default=10.0,
+                     help="seconds between micro-batches (default 10)")
+    run.add_argument("--max-files-per-trigger", type=int, default=1,
+                     help="new files each folder admits per micro-batch (default 1; 0 for no limit)")
     run.add_argument("--lineage", action="store_true", help="add source_type and source_path columns")
     run.add_argument("--backfill", action="store_true", help="process what has landed, then stop")
     run.add_argument("--partition-by", nargs="*", default=None, help="columns that lay out the table's folders")
