@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import compression, toxicity
+from hirelake.llm import byte_pairs, compression, packing, toxicity
 from hirelake.llm.common import fold, labelled_texts
 from hirelake.sources.tables import read_table
 
 #: Labelled texts per class that a model is fitted on, and the longest of them.
-TRAINING_ROWS, TRAINING_CHARS = 2500, 20_000
+QUALITY_ROWS, TOXICITY_ROWS, TRAINING_CHARS = 2500, 1500, 20_000
 
 
 def _held_out(scored: DataFrame, folds: int, held: int) -> DataFrame:
@@ -22,7 +25,7 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document by compression, learned from four of five folds."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     model = compression.fit(labelled_texts(documents, labels.where(fold(F.col("doc_id"), 5) != 0), "quality",
-                                           TRAINING_ROWS, TRAINING_CHARS))
+                                           QUALITY_ROWS, TRAINING_CHARS))
     return _held_out(compression.score(documents, model), 5, 0).select("doc_id", "held_out", "score", "predicted")
 
 
@@ -30,6 +33,24 @@ def toxic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three of four folds."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     model = toxicity.fit(labelled_texts(documents, labels.where(fold(F.col("doc_id"), 4) != 2), "toxic",
-                                        TRAINING_ROWS, TRAINING_CHARS))
+                                        TOXICITY_ROWS, TRAINING_CHARS))
     return (_held_out(toxicity.score(documents, model), 4, 2)
             .select("doc_id", "held_out", "score", "predicted", "spans"))
+
+
+def _tokenizer_file(name: str) -> bytes:
+    """A file of the public tokenizers in the folder that TOKENIZER_DIR names."""
+    return (Path(os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens."""
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"),
+                                    _tokenizer_file("byte_bpe_50k.json").decode(), end_id=2)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to byte-pair ids and decoded again, as digests."""
+    vocabulary = byte_pairs.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_pairs.encoding_digests(read_table(spark, tables_dir, "documents"), vocabulary)
