@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_pairs, compression, packing, toxicity
+from hirelake.llm import byte_pairs, compression, licences, packing, quality_rules, toxicity
 from hirelake.llm.common import fold, labelled_texts
 from hirelake.sources.tables import read_table
 
@@ -54,3 +54,22 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to byte-pair ids and decoded again, as digests."""
     vocabulary = byte_pairs.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
     return byte_pairs.encoding_digests(read_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def rule_filtered_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep: fixed limits on words and repetition, then a
+    decision list learned from labelled documents."""
+    documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    known = labelled_texts(documents, labels, "quality", QUALITY_ROWS, TRAINING_CHARS)
+    training = quality_rules.text_statistics(known.withColumn("row", F.struct("label")), "row")
+    rules = quality_rules.learn_rules(training.withColumn("label", F.col("row.label")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality_rules.text_statistics(documents).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & ~quality_rules.rejected(rules)).alias("kept"))
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence statements of every document."""
+    return licences.scan_licences(read_table(spark, tables_dir, "documents")).withColumns(
+        {c: F.array_join(c, ",") for c in ("base_labels", "labels")}).drop("detections")
