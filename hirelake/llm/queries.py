@@ -8,7 +8,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_pairs, compression, licences, packing, quality_rules, toxicity
+from hirelake.llm import (
+    byte_pairs,
+    compression,
+    fingerprints,
+    licences,
+    packing,
+    quality_rules,
+    toxicity,
+    web_pages,
+)
 from hirelake.llm.common import fold, labelled_texts
 from hirelake.sources.tables import read_table
 
@@ -73,3 +82,25 @@ def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements of every document."""
     return licences.scan_licences(read_table(spark, tables_dir, "documents")).withColumns(
         {c: F.array_join(c, ",") for c in ("base_labels", "labels")}).drop("detections")
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, whose last
+    quarter comes from the next document, and how alike they are."""
+    rows = fingerprints.with_next_text(read_table(spark, tables_dir, "documents"))
+    n = F.length("text")
+    replaced = F.floor(n / 4).cast("int")
+    rows = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - replaced),
+                                              F.substring("next_text", F.lit(1), replaced)))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"),
+                       F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "text", "edited", "next_text")
+    return fingerprints.fingerprint_versions(rows, ["text", "edited", "next_text"]).select(
+        "doc_id", "n_chars", "edited_sha256", F.col("fingerprints")[0].alias("fingerprint"),
+        F.col("fingerprints")[1].alias("edited_fingerprint"), F.col("likeness")[0].alias("near_edited"),
+        F.col("likeness")[1].alias("near_next"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return web_pages.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
