@@ -13,8 +13,10 @@ from hirelake.llm import (
     compression,
     fingerprints,
     licences,
+    near_duplicates,
     packing,
     quality_rules,
+    repeated_passages,
     toxicity,
     web_pages,
 )
@@ -47,7 +49,7 @@ def toxic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", "score", "predicted", "spans"))
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     """A file of the public tokenizers in the folder that TOKENIZER_DIR names."""
     return (Path(os.environ["TOKENIZER_DIR"]) / name).read_bytes()
 
@@ -55,13 +57,13 @@ def _tokenizer_file(name: str) -> bytes:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"),
-                                    _tokenizer_file("byte_bpe_50k.json").decode(), end_id=2)
+                                    tokenizer_file("byte_bpe_50k.json").decode(), end_id=2)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to byte-pair ids and decoded again, as digests."""
-    vocabulary = byte_pairs.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    vocabulary = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     return byte_pairs.encoding_digests(read_table(spark, tables_dir, "documents"), vocabulary)
 
 
@@ -104,3 +106,16 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return web_pages.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents already have, as digests."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
