@@ -42,9 +42,18 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` to the session's shared checkpoint folder and read it from there.
+
+    Its shuffle files are not needed any more then, so Spark is asked to remove
+    them at once; the session's own setting is put back."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    checkpoint_root(spark)
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def fold(key: Column, folds: int) -> Column:
