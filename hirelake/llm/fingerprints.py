@@ -1,6 +1,7 @@
 """Document fingerprints that show what changed between two versions.
 
-A text is a set of passage digests: its lines, cut into runs of a few words.
+A text is a set of passage digests: its paragraphs (lines), long ones cut into
+passages of a few words' length.
 A fingerprint is an invertible Bloom lookup table of them.  Every digest is
 added to three of its cells; a cell keeps how many it got, their exclusive or,
 and that of their check sums.  Subtracting two tables cancels all passages that
@@ -21,9 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words in a passage, digests in a shard, and cells of the tables tried in turn.
-PASSAGE_WORDS, SHARD_DIGESTS, TABLES = 8, 4, (24, 63, 186, 561)
-_PASSAGE = f"\\S{{1,64}}+(?:[^\\S\\n]*+\\S{{1,64}}+){{0,{PASSAGE_WORDS - 1}}}+"
+#: Characters in a passage, digests in a shard, and cells of the tables tried in turn.
+PASSAGE, SHARD_DIGESTS, TABLES = 64, 2, (12, 39, 120, 561)
 _LEAST = -(1 << 63)
 
 
@@ -34,7 +34,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def passage_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's passages; none for a missing text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PASSAGE), F.lit(0)),
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\n]{{1,{PASSAGE}}}"), F.lit(0)),
                                         lambda p: F.xxhash64(p)))
 
 
@@ -75,18 +75,35 @@ def _blank(cells: Column) -> Column:
     return F.forall(cells, lambda c: (c["n"] == 0) & (c["digests"] == 0) & (c["checks"] == 0))
 
 
+def _single(c: Column) -> Column:
+    return (F.abs(c["n"]) == 1) & (F.xxhash64(c["digests"]) == c["checks"])
+
+
+def _revealed(cells: Column) -> Column:
+    """Digests that stand alone in a cell, each once, as (digest, n)."""
+    return F.array_distinct(F.transform(F.filter(cells, _single), lambda c: F.struct(
+        c["digests"].alias("digest"), c["n"].alias("n"))))
+
+
+def _first_layer(difference: Column, cells: int) -> Column:
+    """As :func:`peel`, when every digest stands alone in some cell already.
+    The first third of the table holds each digest once, which tells whether
+    all were found."""
+    def all_found(found: Column) -> Column:
+        checks = F.aggregate(found, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(F.xxhash64(d["digest"])))
+        return F.when(checks == F.aggregate(F.slice(difference, 1, cells // 3), F.lit(0).cast("long"),
+                                            lambda a, c: a.bitwiseXOR(c["checks"])), found)
+
+    return let(_revealed(difference), all_found)
+
+
 def peel(difference: Column, cells: int) -> Column:
     """Digests recovered from a subtracted table, as (digest, n): n is 1 for one
     that only the first set has, -1 for the second.  Null if some stay hidden."""
     found = "array<struct<digest: bigint, n: int>>"
 
-    def single(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (F.xxhash64(c["digests"]) == c["checks"])
-
     def step(state: Column, _: Column) -> Column:
-        fresh = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: F.struct(
-            c["digests"].alias("digest"), c["n"].alias("n"))))
-        return F.when(state["done"], state).otherwise(let(fresh, lambda new: F.struct(
+        return F.when(state["done"], state).otherwise(let(_revealed(state["cells"]), lambda new: F.struct(
             _by_thirds(cells, lambda part, here: F.transform(
                 F.slice(state["cells"], part * (cells // 3) + 1, cells // 3), lambda c, j: F.aggregate(
                     new, c, lambda at, d: F.when(here(d["digest"], j), _add(at, d["digest"], -d["n"])).otherwise(at))))
@@ -102,8 +119,11 @@ def recovered(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
     """What differs between digest sets ``a`` and ``b``, whose first tables are
     given.  Larger tables are built only if peeling failed; should even the
     largest fail, the sets themselves are compared."""
-    tries = [peel(combine(table_a, table_b, -1), TABLES[0])]
-    tries += [peel(combine(table(a, cells), table(b, cells), -1), cells) for cells in TABLES[1:]]
+    def attempt(table_a: Column, table_b: Column, cells: int) -> Column:
+        return let(combine(table_a, table_b, -1), lambda c: F.coalesce(_first_layer(c, cells), peel(c, cells)))
+
+    tries = [attempt(table_a, table_b, TABLES[0])]
+    tries += [attempt(table(a, cells), table(b, cells), cells) for cells in TABLES[1:]]
     plain = F.concat(
         F.transform(F.array_except(a, b), lambda d: F.struct(d.alias("digest"), F.lit(1).alias("n"))),
         F.transform(F.array_except(b, a), lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("n"))))
@@ -139,15 +159,11 @@ def fingerprint_versions(documents: DataFrame, versions: list[str], key: str = "
     rows = rows.withColumn("_shards", F.transform("_shards", lambda s: F.struct(
         *[s[n].alias(n) for n in names], *[table(s[n]).alias(f"t{n}") for n in names])))
 
-    def whole(n: str) -> Column:
-        return F.aggregate("_shards", F.transform(F.sequence(F.lit(1), F.lit(TABLES[0])), lambda _: _empty()),
-                           lambda a, s: combine(a, s[f"t{n}"], 1))
-
     def change(n: str) -> Column:
         return F.flatten(F.transform("_shards", lambda s: recovered(s["v0"], s[n], s["tv0"], s[f"t{n}"])))
 
     rows = rows.select(*kept, "_sets", F.array(*[F.array_join(F.transform(t, lambda c: F.concat_ws(
-        ".", F.hex(c["n"]), F.hex(c["digests"]), F.hex(c["checks"].bitwiseAND(0xFFFF)))), "-") for t in map(whole, names)])
+        ".", F.hex(c["n"]), F.hex(c["digests"]), F.hex(c["checks"].bitwiseAND(0xFFFF)))), "-") for t in (table(F.col("_sets")[n]) for n in names)])
         .alias("fingerprints"), F.array(*map(change, names[1:])).alias("changes"))
     alike = []
     for i, n in enumerate(names[1:]):
