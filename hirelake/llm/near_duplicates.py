@@ -114,7 +114,7 @@ def _links_to_leaders(met: DataFrame, similarity: float) -> DataFrame:
     reach = max(similarity + joins - 1, 0.2)  # the least likeness of a near duplicate of such a text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, leaders, names = None, np.empty((0, 0), np.uint8), []
+        current, leaders, names, part = None, np.empty((0, 0), np.uint8), [], np.zeros(0, np.int64)
         for batch in batches:
             a, b = [], []
             sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8)
@@ -122,14 +122,19 @@ def _links_to_leaders(met: DataFrame, similarity: float) -> DataFrame:
             for i, (prefix, name) in enumerate(zip(batch.column("prefix").to_pylist(),
                                                    batch.column("text_id").to_pylist(), strict=True)):
                 if prefix != current:
-                    current, leaders, names = prefix, sketches[i:i + 1], [name]
+                    current, leaders, names, part = prefix, sketches[i:i + 1], [name], np.zeros(1, np.int64)
                     continue
                 alike = (leaders == sketches[i]).mean(1)
-                for j in np.flatnonzero(alike >= reach).tolist():
+                near = np.flatnonzero(alike >= reach)
+                # One link for each set of leaders that are not connected yet.
+                parts, one_of_each = np.unique(part[near], return_index=True)
+                for j in near[one_of_each].tolist():
                     a.append(name)
                     b.append(names[j])
+                own = parts[0] if len(parts) else part.max() + 1
+                part[np.isin(part, parts)] = own
                 if alike.max() < joins:
-                    leaders, names = np.vstack([leaders, sketches[i]]), [*names, name]
+                    leaders, names, part = np.vstack([leaders, sketches[i]]), [*names, name], np.append(part, own)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return map_arrow(met.select("prefix", "text_id", "sketch"), run, "a bigint, b bigint")
