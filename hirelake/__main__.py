@@ -15,6 +15,7 @@ and writes its result to ``OUT`` as Parquet; ``run --list`` names the jobs.
 from __future__ import annotations
 
 import argparse
+import importlib
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("ingest", help="land posting files into the Parquet posting table")
     for kind in ("text", "json", "csv", "pdf", "image"):
         run.add_argument(f"--{kind}", help=f"{kind} landing folder")
+    run.add_argument("--decoder", metavar="MODULE:FUNCTION",
+                     help="function from bytes to text for PDF and image files, or utf8")
     run.add_argument("--table", required=True, help="posting table folder (Parquet)")
     run.add_argument("--checkpoint", required=True, help="checkpoint folder belonging to that table")
     run.add_argument("--trigger-seconds", type=float, default=10.0,
@@ -58,10 +61,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("hirelake-ingest").getOrCreate()
     folders = ingest.LandingFolders(text=args.text, json=args.json, csv=args.csv, pdf=args.pdf,
                                     image=args.image)
+    decoder = args.decoder
+    if decoder and ":" in decoder:
+        module, _, function = decoder.partition(":")
+        decoder = getattr(importlib.import_module(module), function)
     query = ingest.start_ingest(spark, folders, args.table, args.checkpoint,
                                 trigger_seconds=args.trigger_seconds, available_now=args.backfill,
                                 max_files_per_trigger=args.max_files_per_trigger, lineage=args.lineage,
-                                partition_by=args.partition_by)
+                                partition_by=args.partition_by, pdf_decoder=decoder, image_decoder=decoder)
     try:
         query.awaitTermination()
     except KeyboardInterrupt:

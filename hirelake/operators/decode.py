@@ -1,148 +1,77 @@
-"""Distributed decoding of binary documents (PDF text layers, image OCR).
+"""Distributed decoding of binary documents.
 
-Decoding is the one step that needs Python libraries, so it runs as a
-``mapInArrow`` node: Spark spreads files over tasks and ships Arrow batches of
-``(path, content)`` to a Python worker, which decodes each file once.  The
-decoder library is loaded once per task, outside the per-file guard, so a
-missing library fails the job loudly instead of turning every file into an
-empty row.  Inside the guard a NULL, corrupt or unreadable file becomes
-``extracted_text = ''`` with ``decode_error = true`` and the job goes on.
-
-Decoders:
-
-* ``pdf_text`` - each page's text layer in page order, each page followed by
-  a newline; scanned pages get no OCR (PyMuPDF).
-* ``image_ocr`` - open the first frame as RGB, upscale images under 1000 px
-  wide to 2000 px (Lanczos), contrast x2, sharpness x2, grey, Otsu
-  binarisation, non-local-means denoising, then Tesseract with engine mode 3
-  and page segmentation mode 6, keeping inter-word spaces (Pillow, OpenCV,
-  pytesseract).
-* ``utf8`` - strict UTF-8 decoding of the bytes, for documents already stored
-  as text and for exercising the job without the native libraries.
+Files whose bytes are UTF-8 text are decoded with Spark's own functions.  For
+other formats (PDF text layers, scanned images) the caller passes a function
+from bytes to text, which runs over Arrow batches in Python workers.  Either
+way a NULL, corrupt or unreadable file becomes ``extracted_text = ''`` with
+``decode_error = true`` and the job goes on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelake.plans.session import ship_code_to_workers
 
 DECODED = "path string, extracted_text string, decode_error boolean"
+#: Stands for the built-in strict UTF-8 decoder.
+UTF8 = "utf8"
+Decoder = Callable[[bytes], str] | str
 
 
-def _utf8_decoder() -> Callable[[bytes], str]:
-    return lambda content: bytes(content).decode("utf-8")
-
-
-def _pdf_decoder() -> Callable[[bytes], str]:
-    import fitz  # PyMuPDF
-
-    def decode(content: bytes) -> str:
-        with fitz.open(stream=bytes(content), filetype="pdf") as doc:
-            return "".join(page.get_text() + "\n" for page in doc)
-    return decode
-
-
-def _ocr_decoder() -> Callable[[bytes], str]:
-    import io
-
-    import cv2
-    import numpy as np
-    import pytesseract
-    from PIL import Image, ImageEnhance
-
-    def decode(content: bytes) -> str:
-        image = Image.open(io.BytesIO(bytes(content))).convert("RGB")
-        if image.width < 1000:
-            scale = 2000 / image.width
-            image = image.resize((int(image.width * scale), int(image.height * scale)), Image.LANCZOS)
-        image = ImageEnhance.Contrast(image).enhance(2.0)
-        image = ImageEnhance.Sharpness(image).enhance(2.0)
-        grey = cv2.cvtColor(np.array(image), cv2.COLOR_RGB2GRAY)
-        _, binary = cv2.threshold(grey, 150, 255, cv2.THRESH_BINARY + cv2.THRESH_OTSU)
-        clean = cv2.fastNlMeansDenoising(binary)
-        return pytesseract.image_to_string(clean, config="--oem 3 --psm 6 -c preserve_interword_spaces=1")
-    return decode
-
-
-DECODERS: dict[str, Callable[[], Callable[[bytes], str]]] = {
-    "utf8": _utf8_decoder,
-    "pdf_text": _pdf_decoder,
-    "image_ocr": _ocr_decoder,
-}
-
-
-def decoder_available(name: str) -> bool:
-    """Whether the libraries behind decoder ``name`` import on this machine."""
-    try:
-        DECODERS[name]()
-        return True
-    except ImportError:
-        return False
-
-
-def _decode_batches(decoder_name: str):
-    def run(batches: Iterator):
-        import pyarrow as pa
-
-        decode = DECODERS[decoder_name]()  # ImportError here fails the task
+def _decode_batches(decode: Callable[[bytes], str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
             texts, errors = [], []
-            for content in contents:
-                if content is None:
-                    texts.append("")
-                    errors.append(True)
-                    continue
+            for content in batch.column("content").to_pylist():
                 try:
-                    texts.append(decode(content))
-                    errors.append(False)
-                except Exception:
+                    texts.append("" if content is None else decode(content))
+                    errors.append(content is None)
+                except Exception:  # any file may be corrupt in its own way
                     texts.append("")
                     errors.append(True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(texts, pa.string()), pa.array(errors, pa.bool_())],
+                [batch.column("path"), pa.array(texts, pa.string()), pa.array(errors, pa.bool_())],
                 names=["path", "extracted_text", "decode_error"])
     return run
 
 
-def decode_documents(files: DataFrame, decoder: str, observation: Observation | str | None = None,
-                     max_bytes: int | None = None, partitions: int | None = None) -> DataFrame:
+def decode_documents(files: DataFrame, decoder: Decoder, observation: Observation | str | None = None,
+                     partitions: int | None = None) -> DataFrame:
     """``(path, extracted_text, decode_error)`` for every input file.
 
-    Only ``path`` and ``content`` reach Python; the bytes are not returned.
-    ``observation`` receives ``files`` and ``decode_errors`` as job metrics:
-    an ``Observation`` for batch jobs, or a name under which every streaming
-    micro-batch reports them in its progress (``observedMetrics``).  With
-    ``max_bytes``, files whose ``length`` exceeds it are not shipped to the
-    decoder and count as decode errors, which bounds the memory of one Arrow
-    batch.  ``partitions`` spreads the files over that many tasks before
-    decoding, for decoders (OCR) whose cost per file outweighs moving bytes.
+    ``decoder`` is ``UTF8`` or a function from a file's bytes to its text.  Load
+    the libraries it needs before passing it, so that a missing one fails the
+    job instead of every file.  ``observation`` receives ``files`` and
+    ``decode_errors`` as job metrics: an ``Observation`` for batch jobs, or a
+    name under which every streaming micro-batch reports them in its progress
+    (``observedMetrics``).  ``partitions`` spreads the files over that many
+    tasks first, for decoders whose cost per file outweighs moving bytes.
     """
-    if decoder not in DECODERS:
-        raise ValueError(f"unknown decoder {decoder!r}; choose one of {sorted(DECODERS)}")
-    ship_code_to_workers()
-    content = F.col("content") if max_bytes is None else F.when(F.col("length") <= max_bytes, F.col("content"))
-    selected = files.select("path", content.alias("content"))
+    selected = files.select("path", "content")
     if partitions:
         selected = selected.repartition(partitions)
-    decoded = selected.mapInArrow(_decode_batches(decoder), DECODED)
+    if decoder == UTF8:
+        text = F.col("content").cast("string")
+        valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+        decoded = selected.select("path", F.when(valid, text).otherwise("").alias("extracted_text"),
+                                  (~valid).alias("decode_error"))
+    elif callable(decoder):
+        ship_code_to_workers()
+        decoded = selected.mapInArrow(_decode_batches(decoder), DECODED)
+    else:
+        raise ValueError(f"a decoder is {UTF8!r} or a function from bytes to text, not {decoder!r}")
     if observation is not None:
         decoded = decoded.observe(observation, F.count(F.lit(1)).alias("files"),
                                   F.sum(F.col("decode_error").cast("long")).alias("decode_errors"))
     return decoded
 
 
-def default_decoder(kind: str) -> str:
-    """The real decoder for a document kind (``PDF`` or ``IMAGE``)."""
-    return {"PDF": "pdf_text", "IMAGE": "image_ocr"}[kind]
-
-
-def decode_by_kind(files: DataFrame, pdf_decoder: str = "pdf_text", image_decoder: str = "image_ocr",
+def decode_by_kind(files: DataFrame, pdf_decoder: Decoder, image_decoder: Decoder,
                    observation: Observation | None = None) -> DataFrame:
     """Decode selected files (with ``kind`` PDF or IMAGE) with the decoder for
     their kind, in one job: ``(path, kind, extracted_text, decode_error)``."""

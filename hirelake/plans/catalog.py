@@ -14,9 +14,15 @@ def register_posting_table(spark: SparkSession, name: str, path: str) -> None:
     ``name``.  The schema is merged over all files, so columns that later
     files add (such as lineage columns) appear; re-registering after new
     files land picks up their columns, and the cached file listing is
-    refreshed.  The table is external: dropping it never deletes data."""
+    refreshed.  A table of that name that holds its own data, or that lies
+    elsewhere, belongs to someone else: it is left alone and this raises."""
     quoted = path.replace("'", "\\'")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        where = about.get("Location", "").split(":", 1)[-1].lstrip("/").rstrip("/")
+        if about.get("Type") != "EXTERNAL" or where != path.split(":", 1)[-1].lstrip("/").rstrip("/"):
+            raise ValueError(f"table {name} exists and is not the posting table at {path}")
+        spark.sql(f"DROP TABLE {name}")  # external: only its entry goes
     spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (path '{quoted}', mergeSchema 'true')")
     spark.sql(f"REFRESH TABLE {name}")
 
@@ -50,9 +56,14 @@ GROUP BY classcode
 
 
 def sql_over_postings(spark: SparkSession, tables_dir: str, sql: str = CLASS_CODE_PROFILE_SQL) -> DataFrame:
-    """Register the stored posting table as ``postings`` and run ``sql``."""
+    """Run ``sql`` with the stored posting table registered as ``postings``;
+    an entry made for this statement is taken out again."""
+    known = spark.catalog.tableExists("postings")
     register_posting_table(spark, "postings", f"{tables_dir.rstrip('/')}/postings.parquet")
-    return run_sql(spark, sql)
+    result = run_sql(spark, sql)
+    if not known:
+        spark.sql("DROP TABLE postings")
+    return result
 
 
 def register_extracted_view(spark: SparkSession, table: str, text_col: str, view: str,

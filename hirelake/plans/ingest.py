@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.operators.decode import decode_documents, default_decoder
+from hirelake.operators.decode import Decoder, decode_documents
 from hirelake.operators.extract import extract_postings, normalize_records
 from hirelake.schemas import POSTING_COLUMNS, RECORD_COLUMNS
 from hirelake.sources.landing import (
@@ -63,18 +63,20 @@ def record_posting_rows(records: DataFrame, source_type: str) -> DataFrame:
                        F.col("path").alias("source_path"))
 
 
-def decoded_posting_rows(files: DataFrame, source_type: str, decoder: str | None = None) -> DataFrame:
+def decoded_posting_rows(files: DataFrame, source_type: str, decoder: Decoder | None) -> DataFrame:
     """Posting rows (plus lineage) from binary files, decoded once each.  On a
     stream, every micro-batch reports its file and decode-error counts under
     ``<source>_decode`` in the query progress."""
+    if decoder is None:
+        raise ValueError(f"pass a decoder for {source_type} files")
     metrics = f"{source_type.lower()}_decode" if files.isStreaming else None
-    decoded = decode_documents(files, decoder or default_decoder(source_type), metrics)
+    decoded = decode_documents(files, decoder, metrics)
     return text_posting_rows(decoded.select("path", F.col("extracted_text").alias("value")), source_type)
 
 
 def posting_rows(spark: SparkSession, folders: LandingFolders, stream: bool = False,
                  max_files_per_trigger: int | None = None, lineage: bool = False,
-                 pdf_decoder: str | None = None, image_decoder: str | None = None) -> DataFrame:
+                 pdf_decoder: Decoder | None = None, image_decoder: Decoder | None = None) -> DataFrame:
     """The union (duplicates kept) of posting rows from every configured
     folder; with ``lineage`` the rows also carry ``source_type`` and
     ``source_path`` after the 13 posting columns."""
@@ -100,15 +102,15 @@ def posting_rows(spark: SparkSession, folders: LandingFolders, stream: bool = Fa
 
 def start_ingest(spark: SparkSession, folders: LandingFolders, table_path: str, checkpoint_path: str,
                  trigger_seconds: float | None = 10.0, available_now: bool = False,
-                 max_files_per_trigger: int | None = None, lineage: bool = False,
-                 pdf_decoder: str | None = None, image_decoder: str | None = None,
+                 max_files_per_trigger: int | None = 1, lineage: bool = False,
+                 pdf_decoder: Decoder | None = None, image_decoder: Decoder | None = None,
                  query_name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Start the streaming ingest into ``table_path`` (append-only Parquet).
 
     ``available_now`` processes everything already landed and stops (a
     backfill); otherwise a processing-time trigger runs every
     ``trigger_seconds``.  ``max_files_per_trigger`` caps the new files each
-    source admits per micro-batch.  ``partition_by`` lays the table out in
+    source admits per micro-batch (``None`` or 0: no cap).  ``partition_by`` lays the table out in
     folders by those columns (for example ``source_type`` with lineage), so
     readers filtering on them skip whole folders.
     """
@@ -130,6 +132,7 @@ def start_ingest(spark: SparkSession, folders: LandingFolders, table_path: str,
 def ingest_available(spark: SparkSession, folders: LandingFolders, table_path: str, checkpoint_path: str,
                      **options) -> StreamingQuery:
     """Ingest every file landed so far, exactly once, and wait for it."""
+    options.setdefault("max_files_per_trigger", None)
     query = start_ingest(spark, folders, table_path, checkpoint_path, available_now=True, **options)
     query.awaitTermination()
     return query

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import posting_rules as R
 from hirelake.functions import fields as fx
+from section_scanner import LABELLED, section
 
 D = dt.date
 
@@ -106,15 +106,10 @@ FRAGMENTS = ["Position: ", "Role:", "Job Title:\n", "Class Code: ", "Classcode:"
 
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=0, max_size=30), min_size=300, max_size=300))
-def test_extractors_match_plain_rules(spark, docs):
+def test_sections_match_a_scan_by_position(spark, docs):
     texts = ["".join(d) for d in docs]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     from hirelake.operators.extract import posting_columns
-    rows = df.select("i", *posting_columns(F.col("t")),
-                     fx.loose_heading(F.col("t")).alias("lh"), fx.loose_position(F.col("t")).alias("lp"),
-                     fx.loose_class_code(F.col("t")).alias("lc")).collect()
-    for r in rows:
-        t = texts[r["i"]]
-        want = R.posting(t) + (R.loose_heading(t), R.loose_position(t), R.loose_class_code(t))
-        got = tuple(r)[1:]
-        assert got == want, (repr(t), got, want)
+    for r in df.select("i", *posting_columns(F.col("t"))).select("i", *LABELLED).collect():
+        for name in LABELLED:
+            assert r[name] == section(texts[r["i"]], name), (name, repr(texts[r["i"]]))

@@ -3,12 +3,13 @@
 All file contents below are made up for the tests."""
 
 import datetime as dt
+import inspect
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-import posting_rules as R
 from hirelake.plans import ingest
 from hirelake.schemas import POSTING_COLUMNS
 from hirelake.sources import landing
@@ -91,7 +92,27 @@ def test_batch_ingest_equals_stream_and_rules(spark, scratch_dir):
     streamed = ingest.read_posting_table(spark, table).collect()
     assert sorted(map(tuple, batch), key=repr) == sorted(map(tuple, streamed), key=repr)
     texts = {tuple(r) for r in ingest.posting_rows(spark, ingest.LandingFolders(text=f.text)).collect()}
-    assert texts == {R.posting(POSTING_A), R.posting(POSTING_B), R.posting("  \n\n")}
+    assert texts == {
+        ("position:_data_engineer_0417", "Data Engineer", "0417", 90000.0, 120000.0, dt.date(2024, 3, 5),
+         "- 3+ years of experience with python, sql", "gym", None, "interview", "3 years", None, "Remote"),
+        ("\ufeffsenior_data_analyst_lead_unknown", "SENIOR DATA ANALYST - LEAD", None, None, None, dt.date(2024, 1, 2),
+         None, None, None, None, None, None, "jobs@example.com"),
+        ("_unknown", "", *[None] * 11)}
+
+
+def test_ingest_admits_one_file_every_ten_seconds_by_default():
+    defaults = {n: p.default for n, p in inspect.signature(ingest.start_ingest).parameters.items()}
+    assert (defaults["max_files_per_trigger"], defaults["trigger_seconds"]) == (1, 10.0)
+
+
+def test_binary_folders_need_a_decoder(spark, scratch_dir):
+    with pytest.raises(ValueError, match="decoder"):
+        ingest.posting_rows(spark, ingest.LandingFolders(pdf=scratch_dir))
+
+
+def test_rest_of_batch_ingest(spark, scratch_dir):
+    f = landing_folders(scratch_dir)
+    streamed = ingest.posting_rows(spark, f).collect()
     json_rows = {r["position"]: r for r in streamed if r["position"] in ("Dev", "A")}
     assert json_rows["Dev"]["start_date"] == dt.date(2024, 3, 4) and json_rows["Dev"]["benefits"] == "n"
 

@@ -106,20 +106,18 @@ def test_decoder_isolates_bad_files_and_counts_errors(spark):
 def test_decoding_runs_once_per_file_under_many_consumers(spark):
     rows = [(f"x/{i}.pdf", T0, 1, b"Position: Data Engineer") for i in range(4)]
     files = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
-    decoded = decode_documents(files, "utf8").where(F.col("decode_error") == F.lit(False))
+    decoded = decode_documents(files, lambda content: content.decode()).where(F.col("decode_error") == F.lit(False))
     from hirelake.operators.extract import posting_columns
     plan = decoded.select(*posting_columns(F.col("extracted_text")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1
 
 
-def test_missing_decoder_library_fails_the_job(spark):
-    from hirelake.operators.decode import decoder_available
-    if decoder_available("pdf_text"):
-        pytest.skip("PDF library installed")
-    files = spark.createDataFrame([("x/a.pdf", T0, 1, b"%PDF")],
-                                  "path string, modification_time timestamp, length bigint, content binary")
-    with pytest.raises(Exception):
-        decode_documents(files, "pdf_text").collect()
+def test_callers_decoder_runs_on_every_file(spark):
+    files = spark.createDataFrame([("x/a.pdf", b"abc"), ("x/b.pdf", b""), ("x/c.pdf", None)], "path string, content binary")
+    got = {tuple(r) for r in decode_documents(files, lambda content: chr(content[0]) * 2, partitions=2).collect()}
+    assert got == {("x/a.pdf", "aa", False), ("x/b.pdf", "", True), ("x/c.pdf", "", True)}
+    with pytest.raises(ValueError):
+        decode_documents(files, "unknown")
 
 
 def test_streaming_decode_reports_errors_per_batch(spark, scratch_dir):
@@ -151,9 +149,11 @@ def test_decode_by_kind_uses_each_kinds_decoder(spark):
     assert obs.get == {"files": 3, "decode_errors": 1}
 
 
-def test_decoder_size_limit_and_spread(spark):
-    rows = [("x/small.pdf", T0, 3, b"abc"), ("x/big.pdf", T0, 5000, b"y" * 5000)]
-    files = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
-    got = {r["path"]: (r["extracted_text"], r["decode_error"])
-           for r in decode_documents(files, "utf8", max_bytes=1000, partitions=4).collect()}
-    assert got == {"x/small.pdf": ("abc", False), "x/big.pdf": ("", True)}
+def test_folder_tables_stream_like_single_files(spark, small_tables, scratch_dir):
+    from hirelake.plans import streams
+
+    for name in ("text_files", "json_files", "csv_files", "binary_files", "postings"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (streams.late_files, streams.distinct_texts, streams.job_board_upsert, streams.arrivals_per_window):
+        one, many = (sorted(map(repr, job(spark, folder).collect())) for folder in (small_tables, scratch_dir))
+        assert one == many and one, job.__name__

@@ -1,15 +1,15 @@
 """Whole stored tables through the extractors and reports, checked against
-the plain-Python rules and the DuckDB statements kept beside the reports."""
+a scan by position and the DuckDB statements kept beside the reports."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-import posting_rules as R
 from compare import SQL_DIR, duckdb_rows, load_sql, same_bag
 from hirelake.operators.extract import posting_columns
 from hirelake.plans import fields, reports
+from section_scanner import LABELLED, section
 
 
 @pytest.mark.parametrize("table,key,text", [("text_files", "path", "value"), ("documents", "doc_id", "text"),
@@ -17,9 +17,8 @@ from hirelake.plans import fields, reports
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_extractors_on_stored_texts(spark, data_root, folder, table, key, text):
     df = spark.read.parquet(os.path.join(data_root, folder, f"{table}.parquet"))
-    rows = df.select(key, text, *posting_columns(F.col(text))).collect()
-    for r in rows:
-        assert tuple(r)[2:] == R.posting(r[text]), r[key]
+    for r in df.select(key, text, *posting_columns(F.col(text))).collect():
+        assert [r[name] for name in LABELLED] == [section(r[text], name) for name in LABELLED], r[key]
 
 
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import analytics as an
@@ -140,3 +141,15 @@ def test_validation_of_all_clean_rows(spark, scratch_dir):
     counts = dict(tuple(r) for r in validate_postings(posting_rows(spark, rows), out).collect())
     assert counts["valid"] == 1 and sum(counts.values()) == 1
     assert quarantined_rows(spark, out).count() == 0 and clean_rows(spark, out).count() == 1
+
+
+def test_other_tables_named_postings_are_left_alone(spark, small_tables):
+    spark.sql("CREATE TABLE postings AS SELECT 1 AS mine")
+    try:
+        with pytest.raises(ValueError):
+            catalog.sql_over_postings(spark, small_tables)
+        assert spark.table("postings").first()["mine"] == 1
+    finally:
+        spark.sql("DROP TABLE postings")
+    assert catalog.sql_over_postings(spark, small_tables).count() > 0
+    assert not spark.catalog.tableExists("postings")
