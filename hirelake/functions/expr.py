@@ -26,6 +26,9 @@ class ColumnOps:
     def capture(self, t, pattern: str, group: int = 1) -> Column:
         return tx.capture(t, pattern, group)
 
+    def last_capture(self, t, pattern: str):
+        return tx.last_capture(t, pattern)
+
     def strip(self, t):
         return tx.strip(t)
 
@@ -138,7 +141,10 @@ class SqlOps:
         return sql_literal(v)
 
     def capture(self, t, pattern: str, group: int = 1):
-        return f"get(regexp_extract_all({t}, {sql_literal(pattern)}, {group}), 0)"
+        return f"get(regexp_extract_all({t}, {sql_literal(pattern + tx.REST)}, {group}), 0)"
+
+    def last_capture(self, t, pattern: str):
+        return f"nullif(try_element_at(regexp_extract_all({t}, {sql_literal(pattern)}, 1), -1), '')"
 
     def strip(self, t):
         return self.trim_chars(t, tx.PY_WHITESPACE)

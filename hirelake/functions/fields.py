@@ -30,7 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 
 from hirelake.functions.expr import COLUMNS, SQL
-from hirelake.functions.text import WORD_CHARS, WS, WS_CHARS, rx
+from hirelake.functions.text import REST, WORD_CHARS, WS, WS_CHARS, rx
 
 # Nouns that end a job title in prose (position rule 2).
 TITLE_NOUNS = [
@@ -119,7 +119,11 @@ def position_rule(o, text):
     # Under case-insensitive matching Python's [A-Z] also takes letters whose
     # lower case is in a-z (dotted capital I, Kelvin sign); Java checks each
     # range on its own, so the a-z range is spelled out.
-    run = _clean_title(o, o.strip(o.capture(t, rx(f"^([A-Za-z][A-Za-z{WS_CHARS}&-]+(?:{nouns}))", "im"))))
+    letters = f"[A-Za-z{WS_CHARS}&-]"
+    # A letter run without a title noun has none from its later lines either,
+    # so it is passed over as a whole; the first one with a noun ends the search.
+    titled = f"([A-Za-z]{letters}+(?:{nouns})){REST}"
+    run = _clean_title(o, o.strip(o.last_capture(t, rx(f"^(?:{titled}|[A-Za-z]{letters}*+)", "im"))))
     hints = "|".join(TITLE_HINTS)
     candidates = o.filter(o.lines(t, 10), lambda line: o.and_(
         o.between(o.length(o.strip(line)), 6, 99), o.rlike(o.lower(o.strip(line)), hints)))

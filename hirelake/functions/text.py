@@ -36,6 +36,8 @@ PY_WHITESPACE = (
 WS = r"[\s\x{1c}-\x{1f}]"
 WORD_CHARS = r"\p{L}\p{N}_"
 WS_CHARS = r"\s\x{1c}-\x{1f}"
+# All that follows, without giving any of it back.
+REST = "(?s:.*+)"
 
 
 def rx(pattern: str, flags: str = "") -> str:
@@ -46,8 +48,16 @@ def rx(pattern: str, flags: str = "") -> str:
 def capture(text: Column, pattern: str, group: int = 1) -> Column:
     """Group ``group`` of the leftmost match: NULL when nothing matches and ''
     when the group matched empty text (``regexp_extract`` cannot tell the two
-    apart)."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+    apart).  The first match takes the rest of the text, so none is looked for
+    after it."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern + REST), group), 0)
+
+
+def last_capture(text: Column, pattern: str, group: int = 1) -> Column:
+    """Group ``group`` of the last match; NULL when nothing matches or the
+    group is empty."""
+    found = F.regexp_extract_all(text, F.lit(pattern), group)
+    return F.nullif(F.try_element_at(found, F.lit(-1)), F.lit(""))
 
 
 def strip(text: Column) -> Column:

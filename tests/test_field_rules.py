@@ -2,6 +2,7 @@
 of each rule (labels inside words, empty sections, case-sensitive labels)."""
 
 import datetime as dt
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,3 +114,17 @@ def test_sections_match_a_scan_by_position(spark, docs):
     for r in df.select("i", *posting_columns(F.col("t"))).select("i", *LABELLED).collect():
         for name in LABELLED:
             assert r[name] == section(texts[r["i"]], name), (name, repr(texts[r["i"]]))
+
+
+def test_long_text_without_a_title_takes_linear_time(spark):
+    lines = ["plain words without any such noun"] * 30_000  # 1 MB
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines, "Data Engineer II"])),
+            (3, "\n".join([*lines, "1. Risk Analyst", "Pay Clerk", "- ", "Web Designer, Key Manager"]))]
+    df = spark.createDataFrame(rows, "id int, text string").repartition(1).cache()
+    df.count()
+    started = time.monotonic()
+    found = {r["id"]: r["p"] for r in df.select("id", fx.position(F.col("text")).alias("p")).collect()}
+    assert time.monotonic() - started < 10  # rescanning from every line takes minutes
+    assert found[1] == "plain words without any such noun"
+    assert found[2].endswith("noun Data Engineer") and len(found[2]) > 900_000
+    assert found[3] == "Pay Clerk - Web Designer"
