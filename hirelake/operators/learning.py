@@ -2,8 +2,10 @@
 
 All training runs as distributed MLlib jobs (feature statistics and gradient
 sums are tree-aggregated across executors); only model coefficients reach the
-driver.  Each job holds out a random share of its rows and reports the
-held-out score (RMSE, accuracy or log-perplexity) next to its results.
+driver.  The supervised jobs first score a model on a random held-out share of
+the rows, then fit the one they use on all of them.  Words and categories are
+hashed into a fixed number of features, so no vocabulary grows with the data
+and no rare value is left out.
 """
 
 from __future__ import annotations
@@ -13,9 +15,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
-    OneHotEncoder,
     RegexTokenizer,
     StopWordsRemover,
     StringIndexer,
@@ -49,38 +49,38 @@ def salary_features(postings: DataFrame) -> DataFrame:
     )
 
 
-def salary_prediction(postings: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[DataFrame, float, float]:
+def salary_prediction(postings: DataFrame, holdout: float = 0.2, seed: int = 7,
+                      features: int = 2048) -> tuple[DataFrame, float, float]:
     """Fit a regularised linear model of the salary midpoint and fill in the
     postings that state none.
 
     Features are built once and checkpointed to the shared checkpoint folder;
-    the model is fitted on a random ``1 - holdout`` share of the postings with
-    a salary and scored on the rest.  Returns ``(rows, rmse, baseline_rmse)``:
+    titles, degrees and skills share ``features`` hashed columns, few enough to
+    solve the model in one pass.  A model of a random ``1 - holdout`` share of
+    the postings with a salary is scored on the rest; the one that fills in
+    salaries is fitted on all of them.  Returns ``(rows, rmse, baseline_rmse)``:
     every posting with ``midpoint`` (stated or predicted) and ``predicted``
     (true when filled in), plus the held-out RMSE of the model and of always
     guessing the training mean.
     """
     checkpoint_root(postings.sparkSession)
-    data = salary_features(postings)
+    data = salary_features(postings).withColumn("_facts", F.concat(
+        F.array_compact(F.array(F.concat(F.lit("title "), "_title"), F.concat(F.lit("degree "), "_degree"))),
+        F.transform("_skills", lambda s: F.concat(F.lit("skill "), s))))
     featurize = Pipeline(stages=[
-        StringIndexer(inputCol="_title", outputCol="_title_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="_degree", outputCol="_degree_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_title_ix", "_degree_ix"], outputCols=["_title_vec", "_degree_vec"],
-                      handleInvalid="keep"),
-        CountVectorizer(inputCol="_skills", outputCol="_skill_vec", minDF=2.0),
-        VectorAssembler(inputCols=["_title_vec", "_degree_vec", "_skill_vec", "_years", "_years_missing"],
-                        outputCol="_features"),
+        HashingTF(inputCol="_facts", outputCol="_hashed", numFeatures=features, binary=True),
+        VectorAssembler(inputCols=["_hashed", "_years", "_years_missing"], outputCol="_features"),
     ]).fit(data)
     vectors = featurize.transform(data).select(*postings.columns, "_features", "_midpoint").checkpoint()
     labelled = vectors.where(F.col("_midpoint").isNotNull())
     train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    model = LinearRegression(featuresCol="_features", labelCol="_midpoint", predictionCol="_predicted",
-                             regParam=0.1, elasticNetParam=0.0, maxIter=50).fit(train)
+    regression = LinearRegression(featuresCol="_features", labelCol="_midpoint", predictionCol="_predicted",
+                                  regParam=0.1, elasticNetParam=0.0, maxIter=50)
     rmse = RegressionEvaluator(labelCol="_midpoint", predictionCol="_predicted",
-                               metricName="rmse").evaluate(model.transform(test))
+                               metricName="rmse").evaluate(regression.fit(train).transform(test))
     mean = train.agg(F.avg("_midpoint")).first()[0]
     baseline = test.select(F.sqrt(F.avg((F.col("_midpoint") - F.lit(mean)) ** 2))).first()[0]
-    filled = model.transform(vectors).select(
+    filled = regression.fit(labelled).transform(vectors).select(
         *postings.columns,
         F.coalesce(F.col("_midpoint"), F.col("_predicted")).alias("midpoint"),
         F.col("_midpoint").isNull().alias("predicted"))
@@ -102,8 +102,8 @@ def position_family_classifier(postings: DataFrame, holdout: float = 0.2, seed:
     Their text is tokenised into hashed term counts once, checkpointed to the
     shared checkpoint folder, and a multinomial naive Bayes model (one
     aggregation pass over the labelled rows) is fitted on a random share of
-    them and scored on the rest.  It then assigns a family to postings whose
-    title is missing or names no single family.  Returns
+    them and scored on the rest.  One fitted on all of them assigns a family to
+    postings whose title is missing or names no single family.  Returns
     ``(rows, heldout_accuracy)`` where ``rows`` holds the unclear postings
     with ``family`` and ``confidence``.
     """
@@ -118,47 +118,58 @@ def position_family_classifier(postings: DataFrame, holdout: float = 0.2, seed:
     vectors = featurize.transform(data).drop("_text", "_tokens", "_words").checkpoint()
     labelled = vectors.where(F.col("_family").isNotNull())
     indexer = StringIndexer(inputCol="_family", outputCol="_label").fit(labelled)
-    train, test = indexer.transform(labelled).randomSplit([1 - holdout, holdout], seed)
-    model = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                       probabilityCol="_prob", modelType="multinomial", smoothing=1.0).fit(train)
+    labelled = indexer.transform(labelled)
+    train, test = labelled.randomSplit([1 - holdout, holdout], seed)
+    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
+                       probabilityCol="_prob", modelType="multinomial", smoothing=1.0)
     accuracy = MulticlassClassificationEvaluator(labelCol="_label", predictionCol="_pred",
-                                                 metricName="accuracy").evaluate(model.transform(test))
+                                                 metricName="accuracy").evaluate(bayes.fit(train).transform(test))
     names = F.array(*[F.lit(x) for x in indexer.labels])
-    unclear = model.transform(vectors.where(F.col("_family").isNull()))
+    unclear = bayes.fit(labelled).transform(vectors.where(F.col("_family").isNull()))
     rows = unclear.select(*postings.columns,
                           F.element_at(names, F.col("_pred").cast("int") + 1).alias("family"),
                           F.array_max(vector_to_array("_prob")).alias("confidence"))
     return rows, accuracy
 
 
-def topic_groups(docs: DataFrame, text_col: str, k: int = 8, max_iter: int = 20, vocab: int = 5000,
-                 seed: int = 7, top_terms: int = 8, holdout: float = 0.1) -> DataFrame:
+def topic_groups(docs: DataFrame, text_col: str, k: int = 8, passes: int = 5, features: int = 1 << 15,
+                 seed: int = 7, top_terms: int = 8) -> DataFrame:
     """Latent Dirichlet allocation over ``text_col``; every input row gets its
-    main ``topic``, that topic's weight and the topic's top terms.  The model
-    is fitted on a random ``1 - holdout`` share of the documents; its
-    log-perplexity on the rest (lower is better) is reported as
-    ``heldout_log_perplexity``."""
+    main ``topic``, that topic's weight and the topic's top terms.
+
+    Each of the ``passes`` over the data takes in every document, with all its
+    words.  Words are hashed into ``features`` columns; the most frequent word
+    of a column names it.  ``log_perplexity`` (lower is better) tells how well
+    the topics describe the documents.
+    """
     checkpoint_root(docs.sparkSession)
-    tokens = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="[^\\p{L}]+", minTokenLength=3)
-    words = StopWordsRemover(inputCol="_tokens", outputCol="_words")
-    counts = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=vocab, minDF=3.0)
-    featurize = Pipeline(stages=[tokens, words, counts]).fit(docs)
-    # LDA passes over its input once per iteration: tokenise once and read the
-    # checkpointed term counts from then on.
-    vectors = featurize.transform(docs).drop("_tokens", "_words").checkpoint()
-    train, test = vectors.randomSplit([1 - holdout, holdout], seed)
-    lda = LDA(featuresCol="_counts", k=k, maxIter=max_iter, seed=seed, optimizer="online",
-              topicDistributionCol="_mix").fit(train)
-    perplexity = lda.logPerplexity(test) if holdout > 0 else None
-    vocabulary = featurize.stages[2].vocabulary
-    described = lda.describeTopics(top_terms).collect()
-    terms = {r["topic"]: [vocabulary[i] for i in r["termIndices"]] for r in described}
-    term_map = F.create_map(*[x for t in sorted(terms)
-                              for x in (F.lit(t), F.array(*[F.lit(w) for w in terms[t]]))])
+    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features)
+    featurize = Pipeline(stages=[
+        RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="[^\\p{L}]+", minTokenLength=3),
+        StopWordsRemover(inputCol="_tokens", outputCol="_words"),
+        hashing,
+    ]).fit(docs)
+    # Every pass reads the input: tokenise once and read the checkpoint from then on.
+    words = featurize.transform(docs).drop("_tokens").checkpoint()
+    vectors = words.drop("_words")
+    lda = LDA(featuresCol="_counts", k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
+              topicDistributionCol="_mix").fit(vectors)
+    perplexity = lda.logPerplexity(vectors)
+    topics = lda.describeTopics(top_terms).select("topic", F.posexplode("termIndices").alias("place", "column"))
+    columns = F.broadcast(topics.select("column").distinct())  # at most k * top_terms rows
+    counts = words.select(F.explode("_words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    hashed = hashing.setInputCol("_word").setOutputCol("_column").transform(counts.withColumn("_word", F.array("word")))
+    # A one-word vector reads "(size,[column],[1.0])".
+    column = F.regexp_extract(F.col("_column").cast("string"), r"\[(\d+)\]", 1).cast("int")
+    names = (hashed.select("word", "n", column.alias("column")).join(columns, "column")
+             .groupBy("column").agg(F.max_by("word", F.struct("n", "word")).alias("term")))
+    terms = topics.join(names, "column").groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"]).alias("topic_terms"))
     mix = vector_to_array("_mix")
     weight = F.array_max(mix)
-    topic = F.array_position(mix, weight) - 1
     return (lda.transform(vectors)
-            .select(*docs.columns, topic.cast("int").alias("topic"), weight.alias("topic_weight"))
-            .withColumn("topic_terms", term_map[F.col("topic")])
-            .withColumn("heldout_log_perplexity", F.lit(perplexity).cast("double")))
+            .select(*docs.columns, (F.array_position(mix, weight) - 1).cast("int").alias("topic"),
+                    weight.alias("topic_weight"))
+            .join(F.broadcast(terms), "topic", "left")
+            .select(*docs.columns, "topic", "topic_weight", "topic_terms",
+                    F.lit(perplexity).cast("double").alias("log_perplexity")))

@@ -2,8 +2,8 @@
 
 Each job reads a table of landed texts and returns one row per input row with
 its key and the extracted field(s).  Extraction is a narrow projection of
-native expressions, so these jobs scale with the number of scan splits; small
-single-split tables are spread over the cores first.
+native expressions, so these jobs scale with the number of scan splits; see
+:func:`hirelake.plans.session.spread` for tables with too few of them.
 """
 
 from __future__ import annotations

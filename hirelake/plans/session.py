@@ -7,6 +7,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 
+INPUT_PARTITIONS = "spark.hirelake.inputPartitions"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -25,16 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured or current
 
 
-def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Repartition only when a scan yields fewer partitions than the cluster has
-    cores (a small table stored as one row group), so that CPU-heavy text work
-    runs in parallel.  Large inputs already arrive in many splits and pass
-    through without a shuffle."""
-    spark = spark or df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan into as many partitions as the session setting
+    ``spark.hirelake.inputPartitions`` says.  It helps where CPU-heavy text work
+    reads a table stored in few row groups, which Spark can't split.  Without the
+    setting the scan's own splits stay, and nothing is shuffled."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def ship_code_to_workers() -> None:
