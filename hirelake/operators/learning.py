@@ -132,7 +132,7 @@ def position_family_classifier(postings: DataFrame, holdout: float = 0.2, seed:
     return rows, accuracy
 
 
-def topic_groups(docs: DataFrame, text_col: str, k: int = 8, passes: int = 5, features: int = 1 << 15,
+def topic_groups(docs: DataFrame, text_col: str, k: int = 8, passes: int = 3, features: int = 1 << 15,
                  seed: int = 7, top_terms: int = 8) -> DataFrame:
     """Latent Dirichlet allocation over ``text_col``; every input row gets its
     main ``topic``, that topic's weight and the topic's top terms.
@@ -152,7 +152,7 @@ def topic_groups(docs: DataFrame, text_col: str, k: int = 8, passes: int = 5, fe
     # Every pass reads the input: tokenise once and read the checkpoint from then on.
     words = featurize.transform(docs).drop("_tokens").checkpoint()
     vectors = words.drop("_words")
-    lda = LDA(featuresCol="_counts", k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
+    lda = LDA(featuresCol="_counts", k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
               topicDistributionCol="_mix").fit(vectors)
     perplexity = lda.logPerplexity(vectors)
     topics = lda.describeTopics(top_terms).select("topic", F.posexplode("termIndices").alias("place", "column"))
