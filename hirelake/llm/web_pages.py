@@ -15,6 +15,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,9 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that may be a page's main slot.
+#: Elements that tell places in a page apart even without a name, and those whose names say nothing about their text.
 _SECTIONS = frozenset("article body div main section td".split())
+_WHOLE = frozenset("article body html main".split())
 #: Elements that hold no article text, by tag and by words in their class, id or role.
 _ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog head".split())
 _ASIDE_WORDS = frozenset(
@@ -46,21 +48,25 @@ _BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset foot
                           "nav ol p pre section table ul".split())
 
 
-def blocks(page: str) -> Iterator[tuple[str | None, str, bool]]:
-    """Walk through a page.  Yields (path, "", aside) where an element that may
-    be a slot starts, and (path, text, aside) for each block of text."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of its section, whether it is set aside
+def blocks(page: str) -> Iterator[tuple[str, str, int]]:
+    """Walk through a page.  Yields (path, "", 0) where a section or named element starts, and
+    (path, text, weight) for each block of text; text in links weighs a tenth.
+    A star in the path marks an element that looks like a menu, advert or the like."""
+    stack: list[tuple[str, str]] = [("", "")]  # tag, path of its section
     parts: list[str] = []
-    at = 0
+    at = linked = 0
+    link = False
 
-    def block() -> Iterator[tuple[str, str, bool]]:
+    def block() -> Iterator[tuple[str, str, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], text, stack[-1][2]
+            yield stack[-1][1], text, 10 * len(text) - 9 * min(linked, len(text))
 
     for m in _MARKUP.finditer(page):
         parts.append(page[at:m.start()])
+        if link:
+            linked += m.start() - at
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
@@ -68,8 +74,11 @@ def blocks(page: str) -> Iterator[tuple[str | None, str, bool]]:
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
+            elif tag == "a":
+                link = not m[2]
             continue
         yield from block()
+        linked = 0
         if m[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
@@ -83,17 +92,41 @@ def blocks(page: str) -> Iterator[tuple[str | None, str, bool]]:
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower()
         words = re.findall(r"[a-z]+", names)
-        _, path, aside = stack[-1]
-        aside = aside or tag in _ASIDE_TAGS and "article" not in path or tag in _ASIDE_TAGS - {"header"} \
-            or not _ASIDE_WORDS.isdisjoint(words)
-        if tag in _SECTIONS:
-            path = f"{path}/{tag}{''.join('.' + w for w in words)}"
-            yield path, "", aside
-        stack.append((tag, path, aside))
+        path = stack[-1][1]
+        looks = {tag, *words} & (_ASIDE_TAGS | _ASIDE_WORDS) if tag not in _WHOLE else frozenset()
+        if "/article" in path or "/main" in path:  # there, a header holds the headline
+            looks -= {"header"}
+        if tag in _SECTIONS or looks or words:
+            path = f"{path}/{'*' if looks else ''}{tag}{''.join('.' + w for w in words)}"
+            yield path, "", 0
+        stack.append((tag, path))
     parts.append(page[at:])
     yield from block()
 
 
+@lru_cache(10_000)
+def _marked(path: str) -> tuple[str, ...]:
+    """The marked elements around a place."""
+    parts = path.split("/")
+    return tuple("/".join(parts[:i + 1]) for i, part in enumerate(parts) if part.startswith("*"))
+
+
+def own_blocks(page: str) -> list[tuple[str, str, int]]:
+    """Blocks of text outside menus, adverts and the like.  A marked element
+    stays if it holds most of the page's article: its first ``article`` element,
+    else ``main``, else all text."""
+    found = list(blocks(page))
+    starts = [path for path, text, _ in found if not text]
+    body = next((p for tag in ("article", "main") for p in starts if p.rpartition("/")[2].split(".")[0] == tag), "")
+    total, held = 0, defaultdict(int)
+    for path, text, weight in found:
+        if text and (path == body or path.startswith(f"{body}/") or not body):
+            total += weight
+            for element in _marked(path):
+                held[element] += weight
+    return [b for b in found if b[1] and all(2 * held[e] > total for e in _marked(b[0]))]
+
+
 def _site(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, "^[a-zA-Z]+://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
 
@@ -112,15 +145,15 @@ def main_slots(pages: DataFrame, text_share: float = 0.8, page_share: float = 0.
             found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
             for host, page in zip(batch.column("host").to_pylist(), texts(batch, "html"), strict=True):
                 own: dict[str, list[int]] = {"": [1, 0]}
-                for path, text, aside in blocks(page):
+                for path, text, _ in blocks(page):
                     if not text:
                         own.setdefault(path, [0, 0])[0] += 1
-                    elif not aside:
-                        while True:  # the text counts for each section around it
-                            own.setdefault(path, [0, 0])[1] += len(text)
-                            if not path:
-                                break
-                            path = path.rpartition("/")[0]
+                for path, text, _ in own_blocks(page):
+                    while True:  # the text counts for each section around it
+                        own.setdefault(path, [0, 0])[1] += len(text)
+                        if not path:
+                            break
+                        path = path.rpartition("/")[0]
                 content = zlib.crc32(page.encode("utf-8", "surrogatepass"))
                 for path, (times, size) in own.items():
                     total = found[host, path]
@@ -166,7 +199,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
         for batch in slices(batches, "html"):
             result = []
             for page, slot in zip(texts(batch, "html"), batch.column("slot").to_pylist(), strict=True):
-                found = [(path, text) for path, text, aside in blocks(page) if text and not aside]
+                found = [(path, text) for path, text, _ in own_blocks(page)]
                 inside = [text for path, text in found if slot and f"{path}/".startswith(f"{slot}/")]
                 result.append("\n\n".join(inside or [text for _, text in found]))
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(result, pa.string())],

@@ -267,6 +267,20 @@ def test_main_text_of_pages(spark):
     assert web_pages.extract_main_text(df.where("false")).count() == 0
 
 
+def main_texts(spark, pages):
+    """Main texts of pages that are made up for the test and share a host."""
+    df = spark.createDataFrame([(i, "http://site.example/a", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    return [r["text"] for r in web_pages.extract_main_text(df).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("around", [
+    "<body class='no-sidebar'>{}</body>", "<body><article class='post has-share-buttons'>{}</article></body>",
+    "<body><form id=aspnetForm>{}</form></body>", "<body><div class='content with-sidebar'>{}</div></body>"])
+def test_names_never_cost_a_page_its_article(spark, around):
+    pages = [around.format(f"<nav><a href=x>Menu {i}</a></nav><h1>Head {i}</h1><p>{sentence(i, 30)}</p>") for i in range(5)]
+    assert main_texts(spark, pages) == [f"Head {i}\n\n{' '.join(sentence(i, 30).split())}" for i in range(5)]
+
+
 def test_digest_of_edited_text(spark, scratch_dir):
     from hirelake.llm import queries
 
