@@ -1,24 +1,20 @@
-"""Main text of web pages, found by deducing each site's template.
-
-Pages of one host come from one template.  Elements are told apart by their
-path (tags and classes).  Those that occur equally often on every page of the
-host form an equivalence class; classes that occur on most pages are the
-template, and its elements nest.  What they enclose are slots.  The main slot
-is the innermost template element that holds nearly all text left after menus,
-adverts and the like; its text is extracted from every page.
+"""Main text of web pages.
+
+All text of a page counts but that in menus, adverts and the like.  They are known
+by their tags and names, which never count for an element that holds most of a
+page's article.
 """
 
 from __future__ import annotations
 
 import html
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.common import map_arrow, slices, texts
@@ -127,81 +123,19 @@ def own_blocks(page: str) -> list[tuple[str, str, int]]:
     return [b for b in found if b[1] and all(2 * held[e] > total for e in _marked(b[0]))]
 
 
-def _site(url: str) -> Column:
-    return F.lower(F.coalesce(F.regexp_extract(url, "^[a-zA-Z]+://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
-
-
-def main_slots(pages: DataFrame, text_share: float = 0.8, page_share: float = 0.5) -> DataFrame:
-    """The main slot of each host, from ``pages`` (``host`` and ``html``):
-    columns ``host`` and ``slot``.
-
-    Occurrence vectors are compared by a hash that is combined page by page, so
-    a host with a third of all pages costs no more memory than a small one.  A
-    class counts if it is on ``page_share`` of a host's pages; the slot is the
-    deepest of its elements with ``text_share`` of the remaining text.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-            for host, page in zip(batch.column("host").to_pylist(), texts(batch, "html"), strict=True):
-                own: dict[str, list[int]] = {"": [1, 0]}
-                for path, text, _ in blocks(page):
-                    if not text:
-                        own.setdefault(path, [0, 0])[0] += 1
-                for path, text, _ in own_blocks(page):
-                    while True:  # the text counts for each section around it
-                        own.setdefault(path, [0, 0])[1] += len(text)
-                        if not path:
-                            break
-                        path = path.rpartition("/")[0]
-                content = zlib.crc32(page.encode("utf-8", "surrogatepass"))
-                for path, (times, size) in own.items():
-                    total = found[host, path]
-                    total[0] += times > 0
-                    total[1] ^= hash((content, len(page), times)) if times else 0
-                    total[2] += times
-                    total[3] += size
-            yield pa.RecordBatch.from_pylist([{"host": h, "path": p, "pages": v[0], "vector": v[1], "times": v[2],
-                                               "chars": v[3]} for (h, p), v in found.items()], schema)
-
-    schema = pa.schema([("host", pa.string()), ("path", pa.string()),
-                        *((c, pa.int64()) for c in ("pages", "vector", "times", "chars"))])
-    elements = (map_arrow(pages.select("host", "html"), run,
-                          "host string, path string, pages bigint, vector bigint, times bigint, chars bigint")
-                .groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"),
-                                             F.sum("times").alias("times"), F.sum("chars").alias("chars")))
-    whole = elements.where(F.col("path") == "").select("host", F.col("pages").alias("all_pages"),
-                                                       F.col("chars").alias("all_chars"))
-    classes = (elements.where(F.col("path") != "").groupBy("host", "vector", "pages", "times")
-               .agg(F.collect_list(F.struct("path", "chars")).alias("elements")))
-    deepest = F.array_max(F.transform(
-        F.filter("elements", lambda e: e["chars"] >= text_share * F.col("all_chars")),
-        lambda e: F.struct(F.size(F.split(e["path"], "/")).alias("depth"), e["path"].alias("slot"))))
-    return (classes.join(whole, "host")
-            .where((F.col("pages") >= page_share * F.col("all_pages")) & (F.col("times") == F.col("pages")))
-            .groupBy("host").agg(F.max(deepest).alias("best")).select("host", F.col("best.slot").alias("slot")))
-
-
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
     """Columns ``key``, ``url`` and ``text``: the main text of every page.
 
     Character references are decoded, white space in a block becomes one space,
-    and blocks are joined by an empty line in page order.  A page without its
-    site's main slot gives all text that is not set aside.  A missing or empty
+    and blocks are joined by an empty line in page order.  A missing or empty
     page gives an empty text.
     """
     kind = pages.schema[key].dataType.simpleString()
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(markup).alias("html"),
-                        _site(url).alias("host"))
-    rows = rows.join(main_slots(rows), "host", "left").select("key", "url", "html", "slot")
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(markup).alias("html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            result = []
-            for page, slot in zip(texts(batch, "html"), batch.column("slot").to_pylist(), strict=True):
-                found = [(path, text) for path, text, _ in own_blocks(page)]
-                inside = [text for path, text in found if slot and f"{path}/".startswith(f"{slot}/")]
-                result.append("\n\n".join(inside or [text for _, text in found]))
+            result = ["\n\n".join(text for _, text, _ in own_blocks(page)) for page in texts(batch, "html")]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(result, pa.string())],
                                              ["key", "url", "text"])
 

@@ -281,6 +281,12 @@ def test_names_never_cost_a_page_its_article(spark, around):
     assert main_texts(spark, pages) == [f"Head {i}\n\n{' '.join(sentence(i, 30).split())}" for i in range(5)]
 
 
+def test_headline_and_lead_outside_the_longest_part_stay(spark):
+    pages = [f"<body><article><header class=entry-header><h1>Head {i}</h1></header><p>Lead {i}</p><div class=content><p>"
+             f"{sentence(i, 60)}</p></div></article><footer>End {i}</footer>" for i in range(5)]
+    assert main_texts(spark, pages) == [f"Head {i}\n\nLead {i}\n\n{sentence(i, 60)}" for i in range(5)]
+
+
 def test_digest_of_edited_text(spark, scratch_dir):
     from hirelake.llm import queries
 
