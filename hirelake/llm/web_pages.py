@@ -1,20 +1,26 @@
-"""Main text of web pages.
-
-All text of a page counts but that in menus, adverts and the like.  They are known
-by their tags and names, which never count for an element that holds most of a
-page's article.
+"""Main text of web pages, found by deducing each site's template.
+
+Pages of one host come from one template.  Its tokens are tags, told apart by
+their path (tags and classes), and the words between them.  Tokens that occur
+equally often on every page of the host form an equivalence class; classes that
+hold tags and occur on most pages are the template.  An element with nothing but
+words of the template, such as a notice that every page repeats, is no page's own
+text; the elements whose words vary are.  Menus, adverts and comments vary too.  They are known by their tags and
+names, which never count for an element that holds most of a page's article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.common import map_arrow, slices, texts
@@ -123,19 +129,89 @@ def own_blocks(page: str) -> list[tuple[str, str, int]]:
     return [b for b in found if b[1] and all(2 * held[e] > total for e in _marked(b[0]))]
 
 
+def _site(url: str) -> Column:
+    return F.lower(F.coalesce(F.regexp_extract(url, "^[a-zA-Z]+://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
+
+
+@lru_cache(10_000)
+def _tags(path: str) -> str:
+    return re.sub(r"\.[a-z]+", "", path)
+
+
+def _words_token(path: str, text: str) -> int:
+    """The words of a block as one token, told apart by the tags around them.
+    Words that never change together have the same occurrence vector."""
+    raw = f"{_tags(path)}\n{text}".encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
+
+
+def template_words(pages: DataFrame, page_share: float = 0.5, least_pages: int = 4) -> DataFrame:
+    """The words of each host's template, from ``pages`` (``host`` and ``html``):
+    columns ``host`` and ``template``, a list of tokens.
+
+    Occurrence vectors are compared by a hash that is added up page by page, so
+    a host with a third of all pages costs no more memory than a small one.  A
+    class counts if it is on ``page_share`` of a host's pages; fewer than
+    ``least_pages`` show no template.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            found: dict[tuple[str, str | int], list[int]] = defaultdict(lambda: [0, 0])
+            for host, page in zip(batch.column("host").to_pylist(), texts(batch, "html"), strict=True):
+                own = Counter(_words_token(path, text) if text else path for path, text, _ in blocks(page))
+                own[""] = 1
+                content = zlib.crc32(page.encode("utf-8", "surrogatepass"))
+                vector = {n: hash((content, len(page), n)) & 0xFFFFFFFFFF for n in set(own.values())}
+                for token, times in own.items():
+                    total = found[host, token]
+                    total[0] += 1
+                    total[1] += vector[times]
+            tokens = [t for _, t in found]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([h for h, _ in found], pa.string()),
+                pa.array([t if isinstance(t, str) else None for t in tokens], pa.string()),
+                pa.array([None if isinstance(t, str) else t for t in tokens], pa.int64()),
+                *(pa.array([v[i] for v in found.values()], pa.int64()) for i in (0, 1))],
+                ["host", "path", "words", "pages", "vector"])
+
+    tokens = (map_arrow(pages.select("host", "html"), run,
+                        "host string, path string, words bigint, pages bigint, vector bigint")
+              .groupBy("host", "path", "words").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"))
+              .where(F.col("pages") > 1))
+    whole = tokens.where((F.col("path") == "") & (F.col("pages") >= least_pages)).select(
+        "host", F.col("pages").alias("all_pages"))
+    classes = (tokens.join(whole, "host").where(F.col("pages") >= page_share * F.col("all_pages"))
+               .groupBy("host", "pages", "vector")
+               .agg(F.count("path").alias("tags"), F.collect_list("words").alias("words")))
+    return (classes.where((F.col("tags") > 0) & (F.size("words") > 0))
+            .groupBy("host").agg(F.flatten(F.collect_list("words")).alias("template")))
+
+
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
     """Columns ``key``, ``url`` and ``text``: the main text of every page.
 
     Character references are decoded, white space in a block becomes one space,
-    and blocks are joined by an empty line in page order.  A missing or empty
-    page gives an empty text.
+    and blocks are joined by an empty line in page order.  Elements that hold
+    only words of the template are left out, unless they are most of a page's
+    text: then the site's pages are versions of one text.  A missing or empty page gives an
+    empty text.
     """
     kind = pages.schema[key].dataType.simpleString()
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(markup).alias("html"))
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(markup).alias("html"),
+                        _site(url).alias("host"))
+    rows = rows.join(template_words(rows), "host", "left").select("key", "url", "html", "template")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            result = ["\n\n".join(text for _, text, _ in own_blocks(page)) for page in texts(batch, "html")]
+            result = []
+            for page, template in zip(texts(batch, "html"), batch.column("template").to_pylist(), strict=True):
+                found = own_blocks(page)
+                known = frozenset(template or ())
+                vary = {path for path, text, _ in found if not known or _words_token(path, text) not in known}
+                varying = [b for b in found if b[0] in vary]
+                if 2 * sum(len(b[1]) for b in varying) < sum(len(b[1]) for b in found):
+                    varying = found
+                result.append("\n\n".join(text for _, text, _ in varying))
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(result, pa.string())],
                                              ["key", "url", "text"])
 

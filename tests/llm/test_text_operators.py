@@ -287,6 +287,13 @@ def test_headline_and_lead_outside_the_longest_part_stay(spark):
     assert main_texts(spark, pages) == [f"Head {i}\n\nLead {i}\n\n{sentence(i, 60)}" for i in range(5)]
 
 
+def test_notice_on_every_page_is_template(spark):
+    pages = [f"<body><div class=content><h1>Head {i}</h1><p>{sentence(i, 30)}</p><div class=hinweis><p>Read our new terms.</p>"
+             f"</div></div>" for i in range(5)]
+    assert main_texts(spark, pages) == [f"Head {i}\n\n{sentence(i, 30)}" for i in range(5)]
+    assert main_texts(spark, pages[:1] * 5) == [f"Head 0\n\n{sentence(0, 30)}\n\nRead our new terms."] * 5
+
+
 def test_digest_of_edited_text(spark, scratch_dir):
     from hirelake.llm import queries
 
