@@ -12,6 +12,8 @@ both.  To find these without moving every suffix of the corpus:
    Only suffixes smaller than their successors are sorted directly, the others
    are induced from them bucket by bucket.  Suffixes with ``LENGTH`` bytes in
    common are then neighbours.
+4. An anchor that very many different stretches share would be too much for one
+   suffix array.  Its strings are told apart by hash and gathered one by one.
 """
 
 from __future__ import annotations
@@ -157,6 +159,26 @@ def _stretches_of(rows: DataFrame) -> DataFrame:
     return map_arrow(rows.select("owner", "text"), run, "anchor bigint, content bigint, owner bigint, place bigint")
 
 
+def by_anchor_size(passages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches whose anchor at most ``limit`` of them share, and the others.
+    There are few such common anchors: at most one for ``limit`` stretches."""
+    common = F.broadcast(passages.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"))
+    return passages.join(common, "anchor", "left_anti"), passages.join(common, "anchor", "left_semi")
+
+
+def _late_strings(passages: DataFrame) -> DataFrame:
+    """Strings of ``LENGTH`` bytes that also start in a stretch of a smaller
+    owner, as ``owner`` and ``place``.  No step holds all stretches of an anchor."""
+    offset = F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("offset")
+    strings = passages.select("anchor", "owner", "place", "bytes", offset).select(
+        "anchor", F.xxhash64(F.substring("bytes", F.col("offset") + 1, F.lit(LENGTH))).alias("string"), "owner",
+        F.shiftleft(F.shiftleft(F.shiftright("place", 22) + F.col("offset"), 6).bitwiseOR(F.lit(1)), 16)
+        .bitwiseOR(F.col("place").bitwiseAND(0xFFFF)).alias("place"))
+    first = (strings.groupBy("anchor", "string").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+             .where("first < last").select("anchor", "string", "first"))
+    return strings.join(first, ["anchor", "string"]).where("owner > first").select("owner", "place")
+
+
 def _compared(rows: DataFrame) -> DataFrame:
     """Cut the asked stretches out of their documents and compare those that
     share an anchor: parts to remove, as ``owner`` and ``place``."""
@@ -183,9 +205,10 @@ def _compared(rows: DataFrame) -> DataFrame:
         return pa.table({"owner": owner[of], "place": ((start << 6 | 1) << 16) | (place[of] & 0xFFFF)})
 
     passages = checkpointed(map_arrow(rows, cut, "anchor bigint, owner bigint, place bigint, bytes binary"))
+    few, many = by_anchor_size(passages, _BUCKET // 4)
     buckets = max(1, passages.count() // _BUCKET)
-    return (passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-            .applyInArrow(compare, "owner bigint, place bigint"))
+    return (few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets))).applyInArrow(compare, "owner bigint, place bigint")
+            .unionByName(_late_strings(many)))
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",

@@ -117,30 +117,53 @@ def test_next_text_goes_round(odd, none):
     assert fingerprints.with_next_text(none).count() == 0
 
 
-def test_repeated_passages(odd, none):
+def without_repeats(data):
+    """What stays of each text, by brute force."""
     def start(k):
         return -(1 << 63) if k is None else k
 
     first = {}
-    for k, t in ODD:
+    for k, t in data:
         raw = (t or "").encode()
         for i in range(len(raw) - 49):
             s = raw[i:i + 50]
             first[s] = min(first.get(s, start(k)), start(k))
     want = []
-    for k, t in ODD:
+    for k, t in data:
         raw = (t or "").encode()
         covered = np.zeros(len(raw), bool)
         for i in range(len(raw) - 49):
             if first[raw[i:i + 50]] < start(k):
                 covered[i:i + 50] = True
         want.append((k, len(raw), np.frombuffer(raw, np.uint8)[~covered].tobytes()))
+    return want
+
+
+def test_repeated_passages(odd, none):
+    want = without_repeats(ODD)
     got = repeated_passages.remove_repeated_passages(odd).collect()
     same([(r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in got], want)
     assert all(r["n_bytes"] - len(r["kept"]) == sum(s["end"] - s["start"] for s in r["removed"]) for r in got)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
 
 
+def test_common_phrase_in_different_surroundings(spark, monkeypatch):
+    """No suffix array gets all stretches around a phrase that very many texts hold."""
+    data = [(i, f"{sentence(i, 12)} a phrase that is in every text of all {sentence(i % 40, 3)} {sentence(i, 12)}") for i in range(200)]
+    compared, split = [], repeated_passages.by_anchor_size
+
+    def watched(passages, limit):
+        few, many = split(passages, limit)
+        compared.append((few.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0, many.count()))
+        return few, many
+
+    monkeypatch.setattr(repeated_passages, "_BUCKET", 80)
+    monkeypatch.setattr(repeated_passages, "by_anchor_size", watched)
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(data, "doc_id bigint, text string")).collect()
+    same([(r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in got], without_repeats(data))
+    assert compared[0][0] <= 20 and compared[0][1] > 100
+
+
 def test_suffix_order():
     r = random.Random(6)
     for _ in range(60):
