@@ -54,9 +54,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have.  A character that
     loses some of its bytes goes as a whole; a text may become empty."""
-    cleaned = repeated_passages.remove_repeated_passages(docs, carry=("lang", "source"))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return cleaned.select("doc_id", text.alias("text"), "carried.lang", "carried.source").withColumn(
+    cleaned = repeated_passages.remove_repeated_passages(docs, carry=("lang", "source"), whole_characters=True)
+    return cleaned.select("doc_id", F.col("kept").cast("string").alias("text"), "carried.lang", "carried.source").withColumn(
         "n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -212,7 +212,7 @@ def _compared(rows: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                             carry: tuple[str, ...] = ()) -> DataFrame:
+                             carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``LENGTH`` bytes that also starts
     in a document with a smaller key.
 
@@ -221,7 +221,8 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     judged on the input.  A missing text counts as empty; a missing key is
     smaller than all others; documents with the same key don't affect each
     other, and each gets its own row.  Columns named in ``carry`` are kept in
-    ``carried``.
+    ``carried``.  With ``whole_characters`` a character that loses some of its
+    bytes goes as a whole, so ``kept`` is valid UTF-8.
     """
     rows = documents.select(F.struct(key, *carry).alias("carried"),
                             F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("owner"),
@@ -257,6 +258,11 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
                     np.add.at(change, place >> 22, 1)
                     np.add.at(change, (place >> 22) + (place >> 16 & 63) + LENGTH - 1, -1)
                     covered = np.cumsum(change) > 0
+                    if whole_characters:
+                        character = np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
+                        lost = np.zeros(len(raw) + 1, bool)
+                        lost[character[covered[:-1]]] = True
+                        covered[:-1] = lost[character]
                     runs = np.flatnonzero(np.diff(np.r_[False, covered])).reshape(-1, 2)
                     kept.append(np.frombuffer(raw, np.uint8)[~covered[:-1]].tobytes())
                 else:

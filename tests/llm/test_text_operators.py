@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hirelake.llm import (
     byte_pairs,
     compression,
@@ -164,6 +165,16 @@ def test_common_phrase_in_different_surroundings(spark, monkeypatch):
     assert compared[0][0] <= 20 and compared[0][1] > 100
 
 
+def test_cut_texts_keep_their_other_characters(spark):
+    """Texts made up for the test: one holds replacement characters, and two share
+    a passage that starts inside a character (the second byte of both is A9)."""
+    data = [(1, "a \ufffd b\ufffd"), (2, "first é" + LINE), (3, "\ufffd then ĩ" + LINE + " 漢字")]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in data],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    want = [*data[:2], (3, "\ufffd then  漢字")]
+    same(rows(corpus_pipeline.cut_repeats(spark, docs, "")), [(k, t, "en", "web", len(t)) for k, t in want])
+
+
 def test_suffix_order():
     r = random.Random(6)
     for _ in range(60):
