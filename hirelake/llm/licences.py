@@ -31,12 +31,29 @@ NAMES = {
     "sspl": "server side public", "unlicense": "unlicense", "upl": "universal permissive", "vim": "vim",
     "w3c": "w3c software", "wtfpl": "do what the fuck you want to public", "x11": "x11", "zlib": "zlib", "zpl": "zope public",
 }
+#: Short names, by label; a version may follow at once (gplv3) or as words (lgpl v2 1).
+SHORT_NAMES = {"agpl": "agpl", "cddl": "cddl", "epl": "epl", "gfdl": "gfdl", "gpl": "gpl", "lgpl": "lgpl", "mpl": "mpl"}
+_VERSION = "(?:v?[0-9]+)?(?:(?: version)? v?[0-9]+(?: [0-9]+)*)?(?: only| or later)?"
+#: Short names that also mean other things, so that alone they count only with a version.
+_AMBIGUOUS = ("epl", "mpl")
+_SURE_VERSION = "(?:v[12]|(?: version)? v[12]| version [12]|(?: version)? [12] [0-9])(?: [0-9])*"
+#: Identifiers of the SPDX licence list, without their versions, by label.
+SPDX = {
+    "agpl": "agpl", "apache": "apache", "artistic": "artistic", "beerware": "beerware", "boost": "bsl", "bsd": "0bsd",
+    "bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "bsd-4": "bsd 4 clause", "cc0": "cc0", "cc-by": "cc by",
+    "cc-by-nc": "cc by nc", "cc-by-nc-nd": "cc by nc nd", "cc-by-nc-sa": "cc by nc sa", "cc-by-nd": "cc by nd",
+    "cc-by-sa": "cc by sa", "cddl": "cddl", "cecill": "cecill", "cpl": "cpl", "ecl": "ecl", "epl": "epl", "eupl": "eupl",
+    "gfdl": "gfdl", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl", "lppl": "lppl", "mit": "mit", "mpl": "mpl",
+    "ms-pl": "ms pl", "ms-rl": "ms rl", "mulan": "mulanpsl", "ncsa": "ncsa", "odbl": "odbl", "ofl": "ofl",
+    "openssl": "openssl", "osl": "osl", "php": "php", "postgresql": "postgresql", "psf": "(?:psf|python)", "qpl": "qpl",
+    "ruby": "ruby", "sspl": "sspl", "unlicense": "unlicense", "upl": "upl", "vim": "vim", "w3c": "w3c", "wtfpl": "wtfpl",
+    "x11": "x11", "zlib": "zlib", "zpl": "zpl",
+}
 #: How a text states a licence: pattern around its name, and priority.
 STATEMENTS = (
     ("(?:licensed|released|distributed|available|published) under (?:the |a |an )?(?:terms of the )?{name}(?: license)?"
      "(?: version)?(?: [0-9]+)*", 3),
     ("(?:subject to|governed by|terms of) the {name}(?: license)?(?: version)?(?: [0-9]+)*", 3),
-    ("spdx license identifier {name}(?: [0-9]+)*", 3),
     ("the {name} license(?: version)?(?: [0-9]+)*", 2),
     ("{name} license", 1),
 )
@@ -58,14 +75,22 @@ PHRASES = (
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: A text without any of these holds no statement that a rule could find.
 TELLING = ("license", "reserved", "copyright", "cc by", "public domain", "permission", "redistribut", "warrant",
-           "reproduced", "copied", "use only", "under ", "subject to", "governed by", "terms of")
+           "reproduced", "copied", "use only", "under ", "subject to", "governed by", "terms of",
+           "gpl", "gfdl", "cddl", " epl", " mpl")
 
 
 def signature_rules() -> list[dict]:
-    """All rules in order: every licence in every kind of statement, then the phrases."""
+    """All rules in order: every licence in every kind of statement, by its long
+    and its short name, then SPDX tags, short names alone, and the phrases."""
     rules = [{"label": label, "pattern": f" {form.format(name=name)}(?= )", "priority": priority,
               "keyword": " " + name.replace("(?:gnu )?", "").split("(")[0].split(" ")[0]}
              for form, priority in STATEMENTS for label, name in NAMES.items()]
+    rules += [{"label": label, "pattern": f" {form.format(name=f'(?:gnu )?{name}{_VERSION}')}(?= )", "priority": priority,
+               "keyword": f" {name}"} for form, priority in STATEMENTS for label, name in SHORT_NAMES.items()]
+    rules += [{"label": label, "pattern": f" spdx license identifier {name}(?: [0-9]+[a-z]?)*(?: only| or later)?(?= )",
+               "priority": 3, "keyword": f" spdx license identifier {name.split('(')[0]}"} for label, name in SPDX.items()]
+    rules += [{"label": label, "pattern": f" {name}{_SURE_VERSION if name in _AMBIGUOUS else _VERSION}(?= )", "priority": 1,
+               "keyword": f" {name}"} for label, name in SHORT_NAMES.items()]
     return rules + [{"label": label, "pattern": f" {pattern}(?= )", "priority": priority, "keyword": keyword}
                     for label, pattern, keyword, priority in PHRASES]
 

@@ -100,6 +100,17 @@ def test_licence_phrases_and_containment(spark, odd, none):
     assert licences.scan_licences(odd).count() == len(ODD) and licences.scan_licences(none).count() == 0
 
 
+def test_short_licence_names_and_spdx_tags(spark):
+    texts = {"Licensed under the GPL": "gpl", "LGPL v2.1": "lgpl", "SPDX-License-Identifier: GPL-2.0-only": "gpl",
+             "under GPLv3 or later": "gpl", "the GNU AGPL, version 3": "agpl", "MPL 2.0": "mpl", "the EPL season": "",
+             "SPDX-License-Identifier: CC-BY-NC-4.0": "cc-by,cc-by-nc", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3",
+             "Distributed under the MPL": "mpl", "GFDL": "gfdl", "CDDL 1.0": "cddl", "EPL-2.0": "epl",
+             "SPDX-License-Identifier: Python-2.0": "psf", "SPDX-License-Identifier: MIT": "mit"}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in licences.scan_licences(df).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
+
+
 def test_fingerprints_recover_changes(spark, none):
     a = "\n".join(f"paragraph number {i} of the text" for i in range(40))
     b = a.replace("number 7 ", "number seven ") + "\none more"
