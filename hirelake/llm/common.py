@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,6 +57,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
         spark.conf.set(setting, before)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the session's shared checkpoint folder and
+    read it from there: smaller on disk than a checkpoint, where rows hold arrays."""
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fold(key: Column, folds: int) -> Column:
     """Stable fold number of a row, from the CRC-32 of its key written as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds

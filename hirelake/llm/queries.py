@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import (
     byte_pairs,
+    centroids,
     compression,
+    digest_index,
     fingerprints,
     licences,
     near_duplicates,
     packing,
     quality_rules,
     repeated_passages,
+    token_alignment,
     toxicity,
     web_pages,
 )
@@ -119,3 +123,25 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece tokenizer line up in
+    every document, and how common their links are."""
+    aligned = token_alignment.align_documents(read_table(spark, tables_dir, "documents"),
+                                              tokenizer_file("byte_bpe_50k.json").decode(),
+                                              tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.link_support(aligned.withColumn("groups", digest)).select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best",
+        "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every complete embedding."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each set of equal texts stays, by a new digest index."""
+    return digest_index.deduplicate(read_table(spark, tables_dir, "documents"), f"text_digests_{uuid.uuid4().hex}")
