@@ -87,6 +87,48 @@ def salary_prediction(postings: DataFrame, holdout: float = 0.2, seed: int = 7,
     return filled, rmse, baseline
 
 
+def cross_fitted_salaries(postings: DataFrame, key: str = "posting_id", folds: int = 5, features: int = 2048) -> DataFrame:
+    """Predict the salary midpoint of every posting that states one, by a model
+    that has not seen it: ``key``, ``fold``, ``midpoint`` and ``predicted``.
+
+    The fold is the key modulo ``folds``; each is predicted by a linear model
+    fitted on all rows of the others.  Titles, their words, degrees and skills
+    share hashed columns, so a value that the fit never saw adds nothing and a
+    missing one leaves the rest.  Features don't depend on salaries.  A fold
+    without any other rows to learn from is predicted as 0.
+    """
+    checkpoint_root(postings.sparkSession)
+    data = salary_features(postings).where(F.col("_midpoint").isNotNull())
+    words = F.array_distinct(F.split("_title", " "))
+    data = data.select(F.col(key).alias("_key"), F.pmod(key, F.lit(folds)).cast("int").alias("_fold"), "_midpoint", "_years",
+                       "_years_missing", F.concat(
+                           F.array_compact(F.array(F.concat(F.lit("title "), "_title"), F.concat(F.lit("degree "), "_degree"))),
+                           F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.concat(F.lit("word "), w)),
+                           F.transform("_skills", lambda s: F.concat(F.lit("skill "), s))).alias("_facts"))
+    featurize = Pipeline(stages=[
+        HashingTF(inputCol="_facts", outputCol="_hashed", numFeatures=features, binary=True),
+        VectorAssembler(inputCols=["_hashed", "_years", "_years_missing"], outputCol="_features"),
+    ]).fit(data)
+    vectors = featurize.transform(data).select("_key", "_fold", "_midpoint", "_features").checkpoint()
+    regression = LinearRegression(featuresCol="_features", labelCol="_midpoint", predictionCol="_predicted", regParam=0.1)
+    present = {r["_fold"] for r in vectors.select("_fold").distinct().collect()}
+    predicted = vectors.where("false").withColumn("_predicted", F.lit(0.0))
+    for fold in sorted(present):
+        held_out = vectors.where(F.col("_fold") == fold)
+        predicted = predicted.unionByName(
+            regression.fit(vectors.where(F.col("_fold") != fold)).transform(held_out) if len(present) > 1
+            else held_out.withColumn("_predicted", F.lit(0.0)))
+    return predicted.select(F.col("_key").alias(key), F.col("_fold").alias("fold"), F.col("_midpoint").alias("midpoint"),
+                            F.col("_predicted").alias("predicted"))
+
+
+def prediction_errors(rows: DataFrame) -> DataFrame:
+    """Mean absolute error of ``predicted`` per ``fold`` and, where ``fold`` is
+    missing, over all rows."""
+    return rows.rollup("fold").agg(F.count(F.lit(1)).alias("postings"),
+                                   F.avg(F.abs(F.col("predicted") - F.col("midpoint"))).alias("mean_absolute_error"))
+
+
 def job_family(position_col: str = "position"):
     """The family noun in a normalised title, when exactly one family occurs."""
     key = title_key(position_col)

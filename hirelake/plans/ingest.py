@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.operators.decode import Decoder, decode_documents
+from hirelake.operators.decode import UTF8, Decoder, decode_documents
 from hirelake.operators.extract import extract_postings, normalize_records
+from hirelake.operators.landed_jobs import audit_files, has_text, merge_jobs
+from hirelake.plans import compaction
 from hirelake.schemas import POSTING_COLUMNS, RECORD_COLUMNS
 from hirelake.sources.landing import (
     IMAGE_GLOB,
@@ -36,6 +38,7 @@ from hirelake.sources.landing import (
     read_csv_folder,
     read_json_folder,
     read_text_folder,
+    select_documents,
 )
 
 @dataclass(frozen=True)
@@ -49,18 +52,23 @@ class LandingFolders:
     image: str | None = None
 
 
+def _origin(rows: DataFrame) -> list[str]:
+    return [c for c in ("path", "landed") if c in rows.columns]
+
+
+def _with_lineage(rows: DataFrame, source_type: str) -> DataFrame:
+    return rows.select(*POSTING_COLUMNS, F.lit(source_type).alias("source_type"),
+                       F.col("path").alias("source_path"), *_origin(rows)[1:])
+
+
 def text_posting_rows(docs: DataFrame, source_type: str = "TEXT") -> DataFrame:
     """Posting rows (plus lineage) from ``(path, value)`` documents."""
-    rows = extract_postings(docs, "value", keep=["path"])
-    return rows.select(*POSTING_COLUMNS, F.lit(source_type).alias("source_type"),
-                       F.col("path").alias("source_path"))
+    return _with_lineage(extract_postings(docs, "value", keep=_origin(docs)), source_type)
 
 
 def record_posting_rows(records: DataFrame, source_type: str) -> DataFrame:
     """Posting rows (plus lineage) from ``(path, <record fields>)``."""
-    rows = normalize_records(records, keep=["path"])
-    return rows.select(*POSTING_COLUMNS, F.lit(source_type).alias("source_type"),
-                       F.col("path").alias("source_path"))
+    return _with_lineage(normalize_records(records, keep=_origin(records)), source_type)
 
 
 def decoded_posting_rows(files: DataFrame, source_type: str, decoder: Decoder | None) -> DataFrame:
@@ -100,6 +108,44 @@ def posting_rows(spark: SparkSession, folders: LandingFolders, stream: bool = Fa
     return union if lineage else union.select(*POSTING_COLUMNS)
 
 
+def merged_jobs(spark: SparkSession, folders: LandingFolders) -> DataFrame:
+    """One record per job from everything that landed as text, JSON or CSV; see
+    :func:`hirelake.operators.landed_jobs.merge_jobs`."""
+    frames = []
+    if folders.text:
+        frames.append(text_posting_rows(read_text_folder(spark, folders.text, landing_time=True)))
+    if folders.json:
+        frames.append(record_posting_rows(read_json_folder(spark, folders.json, landing_time=True), "JSON"))
+    if folders.csv:
+        frames.append(record_posting_rows(
+            read_csv_folder(spark, folders.csv, quoted_line_breaks=True, landing_time=True), "CSV"))
+    return merge_jobs(functools.reduce(DataFrame.unionByName, frames))
+
+
+def landed_records(spark: SparkSession, folders: LandingFolders) -> DataFrame:
+    """Records of all landed JSON and CSV files, quoted line breaks included."""
+    return read_json_folder(spark, folders.json).unionByName(
+        read_csv_folder(spark, folders.csv, quoted_line_breaks=True))
+
+
+def landing_audit(spark: SparkSession, folders: LandingFolders, files: DataFrame,
+                  documents: DataFrame | None = None, decoder: Decoder = UTF8) -> DataFrame:
+    """What became of every landed file: reads the text, JSON and CSV
+    ``folders`` and reconciles them with ``files``, a listing from outside Spark
+    (``source``, ``path``), such as a storage inventory.  ``documents`` are the
+    binary files among them with their ``content``.  See
+    :func:`hirelake.operators.landed_jobs.audit_files`."""
+    texts = read_text_folder(spark, folders.text)
+    frames = [texts.select(F.lit("TEXT").alias("source"), "path", has_text(F.col("value")).alias("filled"))]
+    any_field = F.greatest(*[F.col(c).isNotNull() for c in RECORD_COLUMNS])
+    for source, records in (("JSON", read_json_folder(spark, folders.json)), ("CSV", read_csv_folder(spark, folders.csv))):
+        frames.append(records.select(F.lit(source).alias("source"), "path", any_field.alias("filled")))
+    if documents is not None:
+        decoded = decode_documents(select_documents(documents), decoder)
+        frames.append(decoded.select(F.lit("BINARY").alias("source"), "path", has_text(F.col("extracted_text")).alias("filled")))
+    return audit_files(files, functools.reduce(DataFrame.unionByName, frames))
+
+
 def start_ingest(spark: SparkSession, folders: LandingFolders, table_path: str, checkpoint_path: str,
                  trigger_seconds: float | None = 10.0, available_now: bool = False,
                  max_files_per_trigger: int | None = 1, lineage: bool = False,
@@ -147,9 +193,9 @@ def backfill_then_stream(spark: SparkSession, folders: LandingFolders, table_pat
 
 
 def read_posting_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The posting table as committed: reading the folder goes through the
-    sink's commit log, so files of unfinished batches are never seen."""
-    return spark.read.parquet(table_path)
+    """The posting table as committed: files of unfinished batches are never
+    seen, and rows that compaction has moved are read from their new files."""
+    return compaction.read_table(spark, table_path)
 
 
 def quarantine_batch(records: DataFrame, batch_id: int, table_path: str, quarantine_path: str,

@@ -61,6 +61,8 @@ JOBS: dict[str, Job] = {
     "skills_gap": reports.skills_gap,
     "title_code_clusters": reports.title_code_clusters,
     "salary_kmeans_bands": reports.salary_kmeans_bands,
+    "job_terms_history": reports.job_terms_history,
+    "search_postings": reports.search_postings,
     "sql_over_postings": catalog.sql_over_postings,
     # listed binary files
     "selected_documents": documents.selected_documents,
@@ -73,9 +75,12 @@ JOBS: dict[str, Job] = {
     "salary_sliding_mean": streams.salary_sliding_mean,
     "late_files": streams.late_files,
     "distinct_texts": streams.distinct_texts,
+    "job_alerts": streams.job_alerts,
     "job_board_upsert": streams.job_board_upsert,
     # learning
     "salary_prediction": learning.salary_prediction,
+    "salary_prediction_eval": learning.salary_prediction_eval,
+    "salary_prediction_errors": learning.salary_prediction_errors,
     "position_family_classifier": learning.position_family_classifier,
     "posting_topic_groups": learning.posting_topic_groups,
 }

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import analytics as an
-from hirelake.operators import clusters, quality, skills
+from hirelake.operators import clusters, quality, search, skills, timelines
 from hirelake.plans.session import checkpoint_root
 from hirelake.sources.tables import read_table
 
@@ -133,6 +133,19 @@ def validate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_postings(_postings(spark, tables_dir), run)
 
 
+def job_terms_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.job_terms_history(_postings(spark, tables_dir))
+
+
+def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten landed text postings that match each supplied skill best.  The
+    search index goes to a fresh folder below the shared checkpoint folder."""
+    index = f"{checkpoint_root(spark).rstrip('/')}/search_postings/{uuid.uuid4().hex}"
+    search.build_index(read_table(spark, tables_dir, "text_files"), index)
+    supply = skills.normalize_supply(read_table(spark, tables_dir, "skill_supply"))
+    return search.search(spark, index, supply, phrase="skill")
+
+
 def report_sql(name: str) -> str:
     """The DuckDB statement that states what report ``name`` returns, over
     views named after the stored tables (kept beside the reports as

@@ -72,6 +72,14 @@ def distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("path", "modification_time", "copies")
 
 
+def job_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to alert about each new text posting, by the skills it asks for."""
+    run = _run_folder(spark, "job_alerts")
+    texts = stream_table(spark, tables_dir, "text_files", LANDED_TEXT)
+    st.run_job_alerts(texts, read_table(spark, tables_dir, "skill_supply"), f"{run}/alerts", f"{run}/_checkpoint")
+    return st.read_alerts(spark, f"{run}/alerts").select("path", "landed", "skill", "candidates")
+
+
 def job_board_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job board, maintained from the posting table read as a stream."""
     run = _run_folder(spark, "job_board_upsert")

@@ -11,7 +11,8 @@ driver, so a landing zone with hundreds of millions of files should archive
 old files or shorten this age.  Folders are searched
 recursively (postings land under ``YYYY/MM/DD/``); names starting with ``_``
 or ``.`` are hidden and skipped, as Spark's file listing does.  Each reader
-adds ``path``, the file the row came from.
+adds ``path``, the file the row came from, and with ``landing_time`` also
+``landed``, when that file was last modified.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ def source_path() -> Column:
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
 
 
+def _origin(landing_time: bool) -> list[Column]:
+    landed = [F.col("_metadata.file_modification_time").alias("landed")] if landing_time else []
+    return [source_path().alias("path"), *landed]
+
+
 def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
     bound_listing_parallelism(spark)
     reader = spark.readStream if stream else spark.read
@@ -50,31 +56,37 @@ def _reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None
 
 
 def read_text_folder(spark: SparkSession, folder: str, stream: bool = False,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, landing_time: bool = False) -> DataFrame:
     """One row per non-empty file, whatever its extension: ``path`` and
     ``value`` (the whole text, nothing trimmed or split)."""
     df = (_reader(spark, stream, max_files_per_trigger).format("text")
           .option("wholetext", True).load(folder))
-    return df.select(source_path().alias("path"), F.col("value"))
+    return df.select(*_origin(landing_time), F.col("value"))
 
 
 def read_json_folder(spark: SparkSession, folder: str, stream: bool = False,
-                     max_files_per_trigger: int | None = None, multi_line: bool = True) -> DataFrame:
+                     max_files_per_trigger: int | None = None, multi_line: bool = True,
+                     landing_time: bool = False) -> DataFrame:
     """Records of JSON files under the fixed record schema.  Each file is one
     JSON document (``multi_line``): an object gives a row, an array one row
     per element, and an unreadable document one all-NULL row."""
     df = (_reader(spark, stream, max_files_per_trigger).schema(RECORD)
           .option("multiLine", multi_line).format("json").load(folder))
-    return df.select(source_path().alias("path"), *[F.col(c) for c in RECORD.fieldNames()])
+    return df.select(*_origin(landing_time), *[F.col(c) for c in RECORD.fieldNames()])
 
 
 def read_csv_folder(spark: SparkSession, folder: str, stream: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, quoted_line_breaks: bool = False,
+                    landing_time: bool = False) -> DataFrame:
     """Records of CSV files with a header line, bound to the record schema by
-    position; short rows are padded with NULL and extra fields dropped."""
-    df = (_reader(spark, stream, max_files_per_trigger).schema(RECORD)
-          .option("header", True).option("enforceSchema", True).format("csv").load(folder))
-    return df.select(source_path().alias("path"), *[F.col(c) for c in RECORD.fieldNames()])
+    position; short rows are padded with NULL and extra fields dropped.  With
+    ``quoted_line_breaks`` a quoted field may hold line breaks, and ``""`` in it
+    means one quote; each file is then read by one task."""
+    reader = _reader(spark, stream, max_files_per_trigger).schema(RECORD).option("header", True).option("enforceSchema", True)
+    if quoted_line_breaks:
+        reader = reader.option("multiLine", True).option("escape", '"')
+    df = reader.format("csv").load(folder)
+    return df.select(*_origin(landing_time), *[F.col(c) for c in RECORD.fieldNames()])
 
 
 def read_binary_folder(spark: SparkSession, folder: str, glob: str, stream: bool = False,
@@ -87,16 +99,19 @@ def read_binary_folder(spark: SparkSession, folder: str, glob: str, stream: bool
                      "length", "content")
 
 
-def select_documents(files: DataFrame) -> DataFrame:
-    """Keep listed binary files that are PDFs or images by their (case-sensitive)
-    extension and tag them with ``kind`` PDF or IMAGE; others are skipped."""
-    path = F.col("path")
+def document_kind(path: Column) -> Column:
+    """PDF or IMAGE by a path's (case-sensitive) extension, else NULL."""
     is_pdf = F.lit(False)
     for s in PDF_SUFFIXES:
         is_pdf = is_pdf | path.endswith(s)
     is_image = F.lit(False)
     for s in IMAGE_SUFFIXES:
         is_image = is_image | path.endswith(s)
-    kind = F.when(is_pdf, "PDF").when(is_image, "IMAGE")
-    return (files.select("path", "modification_time", "length", "content", kind.alias("kind"))
+    return F.when(is_pdf, "PDF").when(is_image, "IMAGE")
+
+
+def select_documents(files: DataFrame) -> DataFrame:
+    """Keep listed binary files that are PDFs or images and tag them with
+    ``kind`` PDF or IMAGE; others are skipped."""
+    return (files.select("path", "modification_time", "length", "content", document_kind(F.col("path")).alias("kind"))
             .where(F.col("kind").isNotNull()))

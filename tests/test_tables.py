@@ -26,7 +26,7 @@ def test_extractors_on_stored_texts(spark, data_root, folder, table, key, text):
 def test_reports_match_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     got = [tuple(r) for r in getattr(reports, name)(spark, tables).collect()]
-    want = duckdb_rows(tables, load_sql(name), ["postings", "skill_supply"])
+    want = duckdb_rows(tables, load_sql(name), ["postings", "skill_supply", "text_files"])
     ok, msg = same_bag(got, want)
     assert ok, msg
 
