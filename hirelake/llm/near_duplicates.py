@@ -168,9 +168,20 @@ def _text_id(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
+def _connected(linked: np.ndarray) -> np.ndarray:
+    """The first text that each text is connected to, from a matrix of links."""
+    label = np.arange(len(linked))
+    while True:
+        best = np.minimum(label, np.where(linked, label[None, :], len(linked)).min(1))
+        if (best == label).all():
+            return label
+        label = best
+
+
 def _verified(rows: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Compare all texts of a group: for each, how many documents it is linked
-    to, and the smallest text it is connected to in this task."""
+    """Compare all texts of a group: for each, to how many documents it has
+    ``links``, and an ``other`` text that it is connected to.  There is one such
+    connection per text, and a few between the parts of different blocks."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             values = [t.encode("utf-8", "surrogatepass") for t in texts(batch, "text")]
@@ -205,15 +216,18 @@ def _verified(rows: DataFrame, words: int, similarity: float) -> DataFrame:
             shared += holds @ holds.T
         linked = shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-3
         np.fill_diagonal(linked, False)
-        if row != column:
-            linked &= block[:, None] != block[None, :]  # pairs inside a block have a task of their own
-        label = names.copy()
-        while True:
-            best = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(1))
-            if (best == label).all():
-                break
-            label = best
-        return pa.table({"text_id": names, "links": linked @ copies, "other": label})
+        inside = block[:, None] == block[None, :]
+        part = _connected(linked & inside)
+        if row == column:
+            return pa.table({"text_id": names, "links": linked @ copies, "other": names[part]})
+        # Pairs inside a block have a task of their own; of those across, one for each two parts that they connect.
+        linked &= ~inside
+        between = np.zeros(linked.shape, bool)
+        a, b = np.nonzero(linked)
+        between[part[a], part[b]] = True
+        a, b = np.nonzero(between)
+        return pa.table({"text_id": np.r_[names, names[a]], "links": np.r_[linked @ copies, np.zeros(len(a), np.int64)],
+                         "other": np.r_[names, names[b]]})
 
     rows = map_arrow(rows.select("label", "text_id", "copies", "blocks", "text"), grams, "label bigint, text_id bigint, copies bigint, blocks int, grams binary")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))

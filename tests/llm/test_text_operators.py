@@ -214,6 +214,24 @@ def test_near_duplicate_classes(odd, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_connections_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    """Blocks of a large group are compared in pairs, but a text is connected once."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    words = sentence(11, 400).split()
+    copies = [(i, " ".join([*words[:i], f"change{i}", *words[i + 1:]])) for i in range(60)] + [(100, sentence(12, 400))]
+    found = {r["doc_id"]: tuple(r)[1:] for r in
+             near_duplicates.near_duplicate_classes(spark.createDataFrame(copies, "doc_id bigint, text string")).collect()}
+    grams = [{tuple(t.split()[j:j + 5]) for j in range(396)} for _, t in copies]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for a in grams]
+    assert found == {k: (0 if k < 60 else k, n) for (k, _), n in zip(copies, links)}
+
+    made = []
+    connected = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda rows: made.append(rows.where("a != b").count()) or connected(rows))
+    near_duplicates.near_duplicate_classes(spark.createDataFrame(copies, "doc_id bigint, text string")).count()
+    assert made[1] < 2 * len(copies)  # 60 texts in 8 blocks; each meets all others
+
+
 def test_byte_pairs_equal_the_reference_encoder_and_decode_back(odd, none):
     import tiktoken
 
