@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import map_arrow, slices, texts
+from hirelake.llm.common import kept_by_worker, map_arrow, slices, texts
 
 #: How a text is split before its pieces are encoded.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -201,9 +201,10 @@ def encoding_digests(documents: DataFrame, vocabulary: list[bytes], key: str = "
 def _encoded(documents, vocabulary, key, text, columns, finish) -> DataFrame:
     kind = documents.schema[key].dataType.simpleString()
     names = ["key", *(c.split()[0] for c in columns.split(", "))]
+    name = "byte pairs " + hashlib.sha256(b"\n".join(map(base64.b64encode, vocabulary))).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(vocabulary)
+        pairs = kept_by_worker(name, lambda: BytePairs(vocabulary))
         for batch in slices(batches, "text", 2 << 20):
             ids = [pairs.encode(t) for t in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *finish(ids, [pairs.decode(i) for i in ids])], names)

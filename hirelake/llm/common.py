@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -42,6 +44,18 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
     return df.mapInArrow(run, schema)
 
 
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once per Python worker and kept for its later tasks.
+
+    It is kept as an attribute of a module that only exists for this purpose,
+    because functions that are sent to tasks by value bring new globals each time.
+    A worker keeps one object, the last that was asked for."""
+    kept = sys.modules.setdefault("kept_by_worker", types.ModuleType("kept_by_worker"))
+    if getattr(kept, "name", None) != name:
+        kept.__dict__.update(name=name, value=make())
+    return kept.value
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it from there.
 

@@ -11,6 +11,7 @@ one.  Islands are rows of a DataFrame, so Spark spreads and recovers them.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelake.llm.byte_pairs import TextEncoder
-from hirelake.llm.common import checkpointed, map_arrow, slices, texts
+from hirelake.llm.common import checkpointed, kept_by_worker, map_arrow, slices, texts
 
 BLOCK_ITEMS = 4096
 
@@ -32,21 +33,28 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, length, capacity)]
 
 
+def word_encoder(tokenizer_json: str) -> TextEncoder:
+    """An encoder that remembers the ids of words; texts that look like special
+    tokens are encoded as any other."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+
+    def encode(value: str) -> bytes:
+        return np.array(tokenizer.encode(value, add_special_tokens=False).ids, "<u4").tobytes()
+
+    return TextEncoder(encode, encode)
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int,
                      key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document: ``key``, ``piece``,
     ``start``, ``length`` and ``ids_crc32``, the checksum of its 32-bit ids."""
     kind = documents.schema[key].dataType.simpleString()
+    name = "word encoder " + hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        encoder = kept_by_worker(name, lambda: word_encoder(tokenizer_json))
         end = end_id.to_bytes(4, "little")
-
-        def encode(value: str) -> bytes:
-            return np.array(tokenizer.encode(value, add_special_tokens=False).ids, "<u4").tobytes()
-
-        encoder = TextEncoder(encode, encode)
         for batch in slices(batches, "text"):
             owner, rows = [], []
             for i, value in enumerate(texts(batch, "text")):

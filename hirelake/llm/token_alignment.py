@@ -13,6 +13,7 @@ so that it doesn't go on alone when all others are done.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirelake.llm.byte_pairs import TextEncoder
-from hirelake.llm.common import map_arrow, slices, texts, written
+from hirelake.llm.common import kept_by_worker, map_arrow, slices, texts, written
+from hirelake.llm.packing import word_encoder
 
 #: Left tokens of one stretch of the state vector.
 STRETCH = 256
@@ -74,19 +75,13 @@ class Aligner:
     """Aligns batches of texts; built once per task."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
-        left = Tokenizer.from_str(byte_level_json)
-        left.encode_special_tokens = True  # their strings in a text are ordinary text
         self.right = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.tokens = byte_level_tokens(left), piece_tokens(self.right)
+        self.tokens = byte_level_tokens(Tokenizer.from_str(byte_level_json)), piece_tokens(self.right)
         self.sizes = tuple(np.array([len(t) for t in side]) for side in self.tokens)
         # Every id as text, followed by the sign that comes after it: inside and at the end of a group's side.
         self.signs = tuple(np.array([[f"{i}," for i in range(len(side))], [f"{i}{end}" for i in range(len(side))]], object)
                            for side, end in zip(self.tokens, "|;", strict=True))
-
-        def encode(text: str) -> bytes:
-            return np.array(left.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-        self.encode_left = TextEncoder(encode, encode)
+        self.encode_left = word_encoder(byte_level_json)
 
     def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of both tokenizers for the text after a space, or None where they
@@ -153,11 +148,12 @@ def align_documents(documents: DataFrame, byte_level_json: str, piece_model: byt
     their number and keys, repeated or missing ones included.
     """
     kind = documents.schema[key].dataType.simpleString()
+    name = "aligner " + hashlib.sha256(byte_level_json.encode() + piece_model).hexdigest()
     columns = {"n_left": "bigint", "n_right": "bigint", "n_groups": "bigint", "n_links": "bigint", "groups": "string",
                "pairs": "array<bigint>", "times": "array<int>"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level_json, piece_model)
+        aligner = kept_by_worker(name, lambda: Aligner(byte_level_json, piece_model))
         for batch in slices(batches, "text", 1 << 20):
             yield pa.RecordBatch.from_arrays([batch.column("key"), *aligner.align(texts(batch, "text"))],
                                              ["key", *columns])
