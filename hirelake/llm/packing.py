@@ -12,16 +12,18 @@ one.  Islands are rows of a DataFrame, so Spark spreads and recovers them.
 from __future__ import annotations
 
 import hashlib
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirelake.llm.byte_pairs import TextEncoder
+from hirelake.llm.byte_pairs import SPLIT_PATTERN, byte_level_tokens
 from hirelake.llm.common import checkpointed, kept_by_worker, map_arrow, slices, texts
 
 BLOCK_ITEMS = 4096
@@ -33,16 +35,34 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, length, capacity)]
 
 
-def word_encoder(tokenizer_json: str) -> TextEncoder:
-    """An encoder that remembers the ids of words; texts that look like special
-    tokens are encoded as any other."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+def text_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Encodes whole texts as 32-bit little-endian ids; what looks like a special
+    token is encoded as any other text.
+
+    A plain byte-level tokenizer whose ids follow the order of its merges has the
+    same ids in the tiktoken library, which finds them in a third of the time."""
+    tokenizer, about = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
     tokenizer.encode_special_tokens = True
 
-    def encode(value: str) -> bytes:
-        return np.array(tokenizer.encode(value, add_special_tokens=False).ids, "<u4").tobytes()
+    def encode(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    model, split = about["model"], about["pre_tokenizer"] or {}
+    merged = [model["vocab"].get("".join(m) if isinstance(m, list) else m.replace(" ", "")) for m in model.get("merges", [])]
+    if (split.get("type") != "ByteLevel" or not split.get("use_regex") or split.get("add_prefix_space")
+            or about["normalizer"] or model.get("ignore_merges") or merged != sorted(merged)):
+        return encode
+    special = {t["id"] for t in about["added_tokens"]}
+    ranks = {token: i for i, token in enumerate(byte_level_tokens(tokenizer)) if i not in special}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_plain(text: str) -> bytes:
+        try:
+            return plain.encode_to_numpy(text).astype("<u4").tobytes()
+        except ValueError:  # its pattern gives up on runs of about a million spaces
+            return encode(text)
 
-    return TextEncoder(encode, encode)
+    return encode_plain
 
 
 def tokenised_pieces(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int,
@@ -50,10 +70,10 @@ def tokenised_pieces(documents: DataFrame, tokenizer_json: str, end_id: int, cap
     """Pieces of at most ``capacity`` tokens of every document: ``key``, ``piece``,
     ``start``, ``length`` and ``ids_crc32``, the checksum of its 32-bit ids."""
     kind = documents.schema[key].dataType.simpleString()
-    name = "word encoder " + hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    name = "text encoder " + hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept_by_worker(name, lambda: word_encoder(tokenizer_json))
+        encoder = kept_by_worker(name, lambda: text_encoder(tokenizer_json))
         end = end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
             owner, rows = [], []

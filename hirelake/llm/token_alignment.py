@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hirelake.llm.byte_pairs import byte_level_tokens
 from hirelake.llm.common import kept_by_worker, map_arrow, slices, texts, written
-from hirelake.llm.packing import word_encoder
+from hirelake.llm.packing import text_encoder
 
 #: Left tokens of one stretch of the state vector.
 STRETCH = 256
@@ -32,20 +33,6 @@ STRETCH = 256
 FREQUENT_PAIRS = 1 << 18
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of every id of a byte-level tokenizer.  Its entries are written
-    in printable characters: bytes that are printable stand for themselves, the
-    others for the characters from U+0100 on, in ascending order."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    entries = tokenizer.get_vocab(with_added_tokens=True)
-    tokens = [b""] * (max(entries.values()) + 1)
-    for entry, i in entries.items():
-        tokens[i] = bytes(map(byte.__getitem__, entry)) if all(c in byte for c in entry) else entry.encode()
-    return tokens
-
-
 def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes of every id of a sentence piece model."""
     return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
@@ -81,7 +68,7 @@ class Aligner:
         # Every id as text, followed by the sign that comes after it: inside and at the end of a group's side.
         self.signs = tuple(np.array([[f"{i}," for i in range(len(side))], [f"{i}{end}" for i in range(len(side))]], object)
                            for side, end in zip(self.tokens, "|;", strict=True))
-        self.encode_left = word_encoder(byte_level_json)
+        self.encode_left = text_encoder(byte_level_json)
 
     def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of both tokenizers for the text after a space, or None where they
