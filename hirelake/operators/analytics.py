@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.fields import text_or_empty
 from hirelake.functions.text import normalize_title, rx, strip
-from hirelake.operators.ranking import dense_rank_by
-from hirelake.plans.session import checkpoint_root
+from hirelake.operators.ranking import dense_rank_by, grouped_quantiles
 from hirelake.schemas import POSTING, POSTING_COLUMNS
 
 
@@ -84,31 +83,35 @@ def hiring_trends(postings: DataFrame) -> DataFrame:
 def salary_benchmark(postings: DataFrame) -> DataFrame:
     """Count, min, exact median and max salary midpoint per normalised title,
     with the dense rank of the median (1 = highest)."""
-    stats = (postings.select(title_key().alias("position"), midpoint().alias("mid"))
-             .where(F.col("mid").isNotNull())
-             .groupBy("position")
-             .agg(F.count(F.lit(1)).alias("postings"),
-                  F.min("mid").alias("min_midpoint"),
-                  F.percentile("mid", 0.5).alias("median_midpoint"),
-                  F.max("mid").alias("max_midpoint"))
-             .transform(lambda g: titled(g, "postings")))
-    # The ranking reads the per-title table three times; write it once to the
-    # shared checkpoint folder so the posting table is scanned only once.
-    checkpoint_root(postings.sparkSession)
+    stats = (grouped_quantiles(postings.select(title_key().alias("position"), midpoint().alias("mid")), "position", "mid", [0.5])
+             .transform(lambda g: titled(g, "n"))
+             .select("position", F.col("n").alias("postings"), F.col("least").alias("min_midpoint"),
+                     F.col("quantiles")[0].alias("median_midpoint"), F.col("greatest").alias("max_midpoint")))
+    # The ranking reads the per-title table three times, so it is written once.
     stats = stats.checkpoint()
     return dense_rank_by(stats, "median_midpoint", descending=True, name="rank").select(
         "position", "postings", "min_midpoint", "median_midpoint", "max_midpoint", "rank")
 
 
-def job_board(postings: DataFrame, key: str = "classcode") -> DataFrame:
-    """Latest posting per key: the greatest row by start_date, then the other
-    columns in posting order (NULL lowest).  NULL keys are left out."""
+def greatest_posting(postings: DataFrame, key: str = "classcode") -> DataFrame:
+    """The greatest posting per key by start_date, then the other columns in
+    posting order (NULL lowest).  NULL keys are left out."""
     order = ["start_date"] + [c for c in POSTING_COLUMNS if c not in ("start_date", key)]
     best = (postings.where(F.col(key).isNotNull())
             .groupBy(key).agg(F.max(F.struct(*order)).alias("_best")))
     return best.select(*[F.col(key) if c == key else F.col("_best")[c].alias(c) for c in POSTING_COLUMNS])
 
 
+def job_board(postings: DataFrame, key: str = "classcode") -> DataFrame:
+    """Latest posting per key; see :func:`greatest_posting` for ties.  Only keys
+    and dates of all rows are compared; whole rows only among those of the
+    latest date."""
+    latest = (postings.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+              .agg(F.max("start_date").alias("_latest")))
+    newest = postings.join(latest, (F.col(key) == F.col("_key")) & F.col("start_date").eqNullSafe(F.col("_latest")), "left_semi")
+    return greatest_posting(newest, key)
+
+
 def top_positions(postings: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most posted normalised titles; ties by title (code point)."""
     counts = (postings.select(title_key().alias("position"))
@@ -142,11 +145,9 @@ def salary_outliers_by_position(postings: DataFrame, min_rows: int = 4, k: float
     rows = (postings.select(title_key().alias("position"), "classcode", "file_name",
                             midpoint().alias("midpoint"))
             .where(F.col("midpoint").isNotNull()))
-    fences = (rows.groupBy("position")
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.percentile("midpoint", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-              .transform(lambda g: titled(g, "_n"))
-              .where(F.col("_n") >= min_rows)
+    fences = (grouped_quantiles(rows, "position", "midpoint", [0.25, 0.75], "_q")
+              .transform(lambda g: titled(g, "n"))
+              .where(F.col("n") >= min_rows)
               .select("position", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     # A null-safe key stops Spark from inferring a "title is not null" filter

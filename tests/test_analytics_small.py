@@ -152,3 +152,23 @@ def test_title_clusters_follow_long_chains(spark):
         rows.append({"position": f"t{i + 1:02d}", "classcode": f"c{i}"})
     got = {tuple(r)[1:] for r in clusters.title_code_clusters(postings(spark, rows)).collect()}
     assert got == {("T00", 41)}
+
+
+def test_grouped_quantiles_of_a_hot_group(spark):
+    import random
+
+    import numpy as np
+
+    from hirelake.operators.ranking import grouped_quantiles
+
+    r = random.Random(8)
+    rows = [(r.choice(["hot", "hot", "hot", "cold", None]), r.choice([None, r.randrange(1000) / 4, 7.5])) for _ in range(3000)]
+    rows.append(("single", 3.0))
+    df = spark.createDataFrame(rows, "title string, pay double").repartition(5)
+    got = {x["title"]: x for x in grouped_quantiles(df, "title", "pay", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
+    assert set(got) == {"hot", "cold", "single", None}
+    for title, x in got.items():
+        pay = [p for t, p in rows if t == title and p is not None]
+        assert (x["n"], x["least"], x["greatest"]) == (len(pay), min(pay), max(pay))
+        assert np.allclose(x["quantiles"], np.quantile(pay, [0.0, 0.25, 0.5, 0.9, 1.0]))
+    assert grouped_quantiles(df.where("false"), "title", "pay", [0.5]).count() == 0
