@@ -108,14 +108,17 @@ def rejected(rules: list[Rule]) -> Column:
 
 
 def learn_rules(rows: DataFrame, statistics: tuple[str, ...] = STATISTICS, bins: int = 32, max_rules: int = 12,
-                max_conditions: int = 4, min_precision: float = 0.95, min_rows: int = 5) -> list[Rule]:
+                max_conditions: int = 4, min_precision: float = 0.98, min_rows: int = 5) -> list[Rule]:
     """Learn an ordered list of rules that pick out bad text.
 
     ``rows`` has the statistics and ``label`` (1 good, 0 bad); rows without a
     label are ignored.  Thresholds are quantiles of each statistic.  Two thirds
     of the rows grow the rules, one third prunes them.  A rule is kept if it
     covers ``min_rows`` bad rows and at least ``min_precision`` of what it
-    covers is bad, on all rows.  Only counts per statistic and bin reach the driver.
+    covers is bad, on all rows.  A rule gets pruned conditions back where that
+    makes it more precise; if none of its forms will do, learning goes on with
+    rules that begin otherwise.  Only counts per statistic and bin reach the
+    driver.
     """
     rows = rows.where(F.col("label").isNotNull()).select(
         *[F.col(s).cast("double").alias(s) for s in statistics], (F.col("label") == 0).cast("long").alias("bad"),
@@ -129,21 +132,29 @@ def learn_rules(rows: DataFrame, statistics: tuple[str, ...] = STATISTICS, bins:
                  if cuts[s] else F.lit(0).alias("bin")) for i, s in enumerate(statistics)]))
     binned = checkpointed(binned)
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    failed: set[Condition] = set()  # first conditions of rules that were given up
+    while len(rules) < max_rules and len(failed) < max_rules:
         left = binned.where(~rejected(rules))
-        rule = _grow(left.where(~F.col("aside")), statistics, cuts, max_conditions)
+        rule = _grow(left.where(~F.col("aside")), statistics, cuts, max_conditions, failed)
         if not rule:
             break
-        rule = _prune(left, rule)
-        bad, covered = left.where(_holds(rule)).agg(F.sum("bad"), F.count(F.lit(1))).first()
-        if not covered or bad < min_rows or bad / covered < min_precision:
-            break
-        rules.append(rule)
+        forms = [rule[:k] for k in range(len(_prune(left, rule)), len(rule) + 1)]
+        found = left.agg(*[F.struct(F.sum(F.when(_holds(f), F.col("bad"))).alias("bad"),
+                                    F.count(F.when(_holds(f), 1)).alias("covered")) for f in forms]).first()
+        precision = {f: n["bad"] / n["covered"] for f, n in zip(forms, found, strict=True)
+                     if n["covered"] and n["bad"] >= min_rows}
+        best = max(precision, key=precision.__getitem__, default=None)  # the shortest of equally good ones
+        if best and precision[best] >= min_precision:
+            rules.append(best)
+        else:
+            failed.add(rule[0])
     return rules
 
 
-def _grow(rows: DataFrame, statistics: tuple[str, ...], cuts: dict[str, list[float]], most: int) -> Rule:
-    """Add the condition with the highest information gain until only bad rows are covered."""
+def _grow(rows: DataFrame, statistics: tuple[str, ...], cuts: dict[str, list[float]], most: int,
+          failed: set[Condition]) -> Rule:
+    """Add the condition with the highest information gain until only bad rows are
+    covered, beginning with none of the ``failed`` ones."""
     rule: Rule = ()
     while len(rule) < most:
         counts = (rows.where(_holds(rule)).select("bad", F.inline("bins")).groupBy("statistic", "bin")
@@ -159,8 +170,9 @@ def _grow(rows: DataFrame, statistics: tuple[str, ...], cuts: dict[str, list[flo
                 more = by_bin.get((i, b), (0, 0))
                 low_bad, low_n = low_bad + more[0], low_n + more[1]
                 for above, p, t in ((False, low_bad, low_n), (True, bad - low_bad, n - low_n)):
-                    if p and p * (math.log2(p / t) - math.log2(bad / n)) > gain:
-                        best = Condition(name, above, threshold)
+                    condition = Condition(name, above, threshold)
+                    if p and p * (math.log2(p / t) - math.log2(bad / n)) > gain and (rule or condition not in failed):
+                        best = condition
                         gain = p * (math.log2(p / t) - math.log2(bad / n))
         if best is None:
             break
