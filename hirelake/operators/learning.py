@@ -10,6 +10,9 @@ and no rare value is left out.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
@@ -23,7 +26,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.analytics import experience_years, midpoint, title_key
@@ -111,17 +114,21 @@ def cross_fitted_salaries(postings: DataFrame, key: str = "posting_id", folds: i
     ]).fit(data)
     vectors = featurize.transform(data).select("_key", "_fold", "_midpoint", "_features").checkpoint()
     regression = LinearRegression(featuresCol="_features", labelCol="_midpoint", predictionCol="_predicted", regParam=0.1)
-    present = {r["_fold"] for r in vectors.select("_fold").distinct().collect()}
-    predicted = vectors.where("false").withColumn("_predicted", F.lit(0.0))
-    for fold in sorted(present):
-        held_out = vectors.where(F.col("_fold") == fold)
-        predicted = predicted.unionByName(
-            regression.fit(vectors.where(F.col("_fold") != fold)).transform(held_out) if len(present) > 1
-            else held_out.withColumn("_predicted", F.lit(0.0)))
+    predicted = _cross_fit(vectors, lambda seen, unseen: regression.fit(seen).transform(unseen), F.lit(0.0))
     return predicted.select(F.col("_key").alias(key), F.col("_fold").alias("fold"), F.col("_midpoint").alias("midpoint"),
                             F.col("_predicted").alias("predicted"))
 
 
+def _cross_fit(rows: DataFrame, predict: Callable[[DataFrame, DataFrame], DataFrame], default: Column) -> DataFrame:
+    """``rows`` with ``_predicted`` for each ``_fold``, learned from all rows of
+    the others; ``default`` where there are none."""
+    present = sorted(r["_fold"] for r in rows.select("_fold").distinct().collect())
+    if len(present) < 2:
+        return rows.withColumn("_predicted", default)
+    parts = [predict(rows.where(F.col("_fold") != fold), rows.where(F.col("_fold") == fold)) for fold in present]
+    return functools.reduce(DataFrame.unionByName, [p.select(*rows.columns, "_predicted") for p in parts])
+
+
 def prediction_errors(rows: DataFrame) -> DataFrame:
     """Mean absolute error of ``predicted`` per ``fold`` and, where ``fold`` is
     missing, over all rows."""
@@ -129,6 +136,47 @@ def prediction_errors(rows: DataFrame) -> DataFrame:
                                    F.avg(F.abs(F.col("predicted") - F.col("midpoint"))).alias("mean_absolute_error"))
 
 
+# Job families by the word that ends in a title; the last one in it counts.
+TITLE_FAMILIES = ["engineer", "manager", "analyst", "developer", "architect", "designer", "scientist", "administrator",
+                  "coordinator"]
+
+
+def cross_fitted_families(postings: DataFrame, key: str = "posting_id", folds: int = 5, features: int = 1 << 16) -> DataFrame:
+    """Predict the job family of every posting whose title names one, by a model
+    that has not seen it: ``key``, ``fold``, ``family`` and ``predicted``.
+
+    The fold is the key modulo ``folds``; each is predicted by naive Bayes over
+    the words of duties and requirements, fitted on all rows of the others.  A
+    posting without either gets the most common family there.
+    """
+    checkpoint_root(postings.sparkSession)
+    # The greedy start leaves the last family for the group.
+    family = F.regexp_extract(F.lower("position"), f"(?s).*({'|'.join(TITLE_FAMILIES)})", 1)
+    text = F.concat_ws("\n", "duties", "req")
+    data = postings.select(F.col(key).alias("_key"), F.pmod(key, F.lit(folds)).cast("int").alias("_fold"),
+                           family.alias("_family"), text.alias("_text")).where("_family != ''")
+    featurize = Pipeline(stages=[
+        RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[^\\p{L}\\p{N}]+"),
+        HashingTF(inputCol="_words", outputCol="_features", numFeatures=features)]).fit(data)
+    vectors = featurize.transform(data).select("_key", "_fold", "_family", "_features").checkpoint()
+    # Little smoothing: rare words must not weigh more in families with few postings.
+    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_number", smoothing=0.01)
+
+    def predict(seen: DataFrame, unseen: DataFrame) -> DataFrame:
+        names = StringIndexer(inputCol="_family", outputCol="_label").fit(seen)
+        found = bayes.fit(names.transform(seen)).transform(unseen)
+        return found.withColumn("_predicted", F.get(F.array(*map(F.lit, names.labels)), F.col("_number").cast("int")))
+
+    return _cross_fit(vectors, predict, F.lit(TITLE_FAMILIES[0])).select(
+        F.col("_key").alias(key), F.col("_fold").alias("fold"), F.col("_family").alias("family"), F.col("_predicted").alias("predicted"))
+
+
+def family_accuracy(rows: DataFrame) -> DataFrame:
+    """Share of right predictions per ``family`` and, where ``family`` is missing, over all rows."""
+    return rows.rollup("family").agg(F.count(F.lit(1)).alias("postings"),
+                                     F.avg((F.col("predicted") == F.col("family")).cast("int")).alias("accuracy"))
+
+
 def job_family(position_col: str = "position"):
     """The family noun in a normalised title, when exactly one family occurs."""
     key = title_key(position_col)

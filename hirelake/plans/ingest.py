@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.decode import UTF8, Decoder, decode_documents
 from hirelake.operators.extract import extract_postings, normalize_records
-from hirelake.operators.landed_jobs import audit_files, has_text, merge_jobs
+from hirelake.operators.landed_jobs import audit_files, has_text
 from hirelake.plans import compaction
 from hirelake.schemas import POSTING_COLUMNS, RECORD_COLUMNS
 from hirelake.sources.landing import (
@@ -108,9 +108,9 @@ def posting_rows(spark: SparkSession, folders: LandingFolders, stream: bool = Fa
     return union if lineage else union.select(*POSTING_COLUMNS)
 
 
-def merged_jobs(spark: SparkSession, folders: LandingFolders) -> DataFrame:
-    """One record per job from everything that landed as text, JSON or CSV; see
-    :func:`hirelake.operators.landed_jobs.merge_jobs`."""
+def landed_postings(spark: SparkSession, folders: LandingFolders) -> DataFrame:
+    """Posting rows of everything that landed as text, JSON or CSV (quoted line
+    breaks included), with lineage and the time at which their file ``landed``."""
     frames = []
     if folders.text:
         frames.append(text_posting_rows(read_text_folder(spark, folders.text, landing_time=True)))
@@ -119,7 +119,7 @@ def merged_jobs(spark: SparkSession, folders: LandingFolders) -> DataFrame:
     if folders.csv:
         frames.append(record_posting_rows(
             read_csv_folder(spark, folders.csv, quoted_line_breaks=True, landing_time=True), "CSV"))
-    return merge_jobs(functools.reduce(DataFrame.unionByName, frames))
+    return functools.reduce(DataFrame.unionByName, frames)
 
 
 def landed_records(spark: SparkSession, folders: LandingFolders) -> DataFrame:

@@ -81,6 +81,8 @@ JOBS: dict[str, Job] = {
     "salary_prediction": learning.salary_prediction,
     "salary_prediction_eval": learning.salary_prediction_eval,
     "salary_prediction_errors": learning.salary_prediction_errors,
+    "job_family_eval": learning.job_family_eval,
+    "job_family_accuracy": learning.job_family_accuracy,
     "position_family_classifier": learning.position_family_classifier,
     "posting_topic_groups": learning.posting_topic_groups,
 }

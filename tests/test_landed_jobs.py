@@ -220,3 +220,34 @@ def test_salaries_are_predicted_without_being_seen(spark):
     assert moved[2] < 1e-3 < 100 < min(m for f, m in moved.items() if f != 2)
     assert learning.cross_fitted_salaries(table.where("posting_id = 7")).first()["predicted"] == 0
     assert learning.cross_fitted_salaries(table.where("false")).count() == 0
+
+
+def test_families_are_told_from_duties(spark):
+    r = random.Random(9)
+    work = {"Data Engineer": "pipelines tables", "Sales Manager": "budgets people", "MANAGER of analysts": "charts reports"}
+    rows = []
+    for i in range(600):
+        title = r.choice(list(work))
+        rows.append((i, title, " ".join(r.choices([*work[title].split(), "work", "team"], k=8)), None if i % 3 else "any"))
+    rows += [(600, "Cook", "food", None), (601, None, "x", "y"), (602, "Lead Engineer", None, None)]
+    table = spark.createDataFrame(rows, "posting_id bigint, position string, duties string, req string")
+    found = learning.cross_fitted_families(table).cache()
+    accuracy = {a["family"]: a["accuracy"] for a in learning.family_accuracy(found).collect()}
+    assert found.count() == 601 and set(accuracy) == {None, "engineer", "manager", "analyst"} and accuracy[None] > 0.9
+    assert found.where("predicted IS NULL OR fold != posting_id % 5").count() == 0
+    # Families of one fold don't reach its own predictions.
+    other = table.withColumn("position", F.when(F.col("posting_id") % 5 == 1, F.lit("Designer")).otherwise(F.col("position")))
+    again = learning.cross_fitted_families(other).where("fold = 1").select("posting_id", "predicted")
+    assert again.join(found, ["posting_id", "predicted"]).count() == found.where("fold = 1").count()
+    assert learning.cross_fitted_families(table.where("false")).count() == 0
+
+
+def test_postings_become_comparable(spark):
+    cases = {"8+ years": 8, "1-2 years": 2, "Five or more YEARS": 5, "Twenty years": 20, "someone years": None, "3 months": None,
+             "120 years": None, "99 yearly": 99, None: None, "years 4": None, "2 to ten (10) years, 3 year": 10}
+    rows = [{"experience_length": e, "classcode": " 0042", "position": " cook", "salary_start": 30.0, "salary_end": 20.0,
+             "education_length": "Master's or bachelor's"} for e in cases]
+    frame = postings(spark, rows).withColumns({"source_type": F.lit("CSV"), "source_path": F.lit("p")})
+    found = landed_jobs.comparable_postings(frame).collect()
+    assert collections.Counter(r["years"] for r in found) == collections.Counter(cases.values())
+    assert {tuple(r)[2:4] + tuple(r)[6:] for r in found} == {("42", "COOK", "master", 41600.0, 62400.0)}
