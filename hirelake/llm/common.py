@@ -44,6 +44,21 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
     return df.mapInArrow(run, schema)
 
 
+def remembered(function: Callable, limit: int = 10_000) -> Callable:
+    """``function`` with a memory of its last results.  Unlike those of
+    ``functools.lru_cache``, it can be sent to executors by value."""
+    known: dict = {}
+
+    def call(*args: object) -> object:
+        if args not in known:
+            if len(known) >= limit:
+                known.clear()
+            known[args] = function(*args)
+        return known[args]
+
+    return call
+
+
 def kept_by_worker(name: str, make: Callable[[], object]) -> object:
     """What ``make`` returns, made once per Python worker and kept for its later tasks.
 

@@ -49,13 +49,16 @@ SPDX = {
     "ruby": "ruby", "sspl": "sspl", "unlicense": "unlicense", "upl": "upl", "vim": "vim", "w3c": "w3c", "wtfpl": "wtfpl",
     "x11": "x11", "zlib": "zlib", "zpl": "zpl",
 }
+#: Names made of everyday words.  After them a text must say "license" or a version.
+EVERYDAY = frozenset("apache artistic boost cpl ecl gpl lgpl odbl ofl osl php postgresql qpl ruby upl vim".split())
+_NUMBER = "(?: version)? v?[0-9]+(?: [0-9]+)*"
+_LICENSE = f"(?:{_NUMBER})? licen[cs]e(?:{_NUMBER})?"
 #: How a text states a licence: pattern around its name, and priority.
 STATEMENTS = (
-    ("(?:licensed|released|distributed|available|published) under (?:the |a |an )?(?:terms of the )?{name}(?: license)?"
-     "(?: version)?(?: [0-9]+)*", 3),
-    ("(?:subject to|governed by|terms of) the {name}(?: license)?(?: version)?(?: [0-9]+)*", 3),
-    ("the {name} license(?: version)?(?: [0-9]+)*", 2),
-    ("{name} license", 1),
+    ("(?:licensed|released|distributed|available|published) under (?:the |a |an )?(?:terms of the )?{name}{end}", 3),
+    ("(?:subject to|governed by|terms of) the {name}{end}", 3),
+    (f"the {{name}}{_LICENSE}", 2),
+    (f"{{name}}(?:{_NUMBER})? licen[cs]ed?", 1),
 )
 #: Statements that name no licence: label, pattern, keyword and priority.
 PHRASES = (
@@ -66,6 +69,13 @@ PHRASES = (
     ("public-domain", "(?:released into|dedicated to|in) the public domain", "domain", 2),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby", 3),
     ("bsd", "redistribution and use in source and binary forms with or without modification", "redistribution", 3),
+    ("bsd", "redistributions (?:of source code|in binary form) must (?:retain|reproduce) the above copyright notice",
+     "redistributions", 3),
+    ("bsd-3", "nor the names of its contributors may be used to endorse or promote products", "endorse", 3),
+    ("apache", "may not use this file except in compliance with the license", "compliance", 3),
+    ("apache", "apache 2 0", "apache 2", 1),
+    ("zlib", "the origin of this software must not be misrepresented", "misrepresented", 3),
+    ("zlib", "altered source versions must be plainly marked as such", "altered", 3),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute", 3),
     ("no-warranty", "provided as is without warrant(?:y|ies)", "warrant", 1),
     ("no-redistribution", "(?:may not be|no part of this \\w+ may be) (?:copied|reproduced|redistributed)", "may", 2),
@@ -74,7 +84,7 @@ PHRASES = (
 #: Phrases counted by place, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: A text without any of these holds no statement that a rule could find.
-TELLING = ("license", "reserved", "copyright", "cc by", "public domain", "permission", "redistribut", "warrant",
+TELLING = ("license", "licence", "apache 2 0", "endorse", "misrepresented", "altered source", "reserved", "copyright", "cc by", "public domain", "permission", "redistribut", "warrant",
            "reproduced", "copied", "use only", "under ", "subject to", "governed by", "terms of",
            "gpl", "gfdl", "cddl", " epl", " mpl")
 
@@ -82,10 +92,12 @@ TELLING = ("license", "reserved", "copyright", "cc by", "public domain", "permis
 def signature_rules() -> list[dict]:
     """All rules in order: every licence in every kind of statement, by its long
     and its short name, then SPDX tags, short names alone, and the phrases."""
-    rules = [{"label": label, "pattern": f" {form.format(name=name)}(?= )", "priority": priority,
+    either = f"(?:{_LICENSE}|{_NUMBER})"
+    rules = [{"label": label, "priority": priority,
+              "pattern": f" {form.format(name=name, end=either if label in EVERYDAY else f'{either}?')}(?= )",
               "keyword": " " + name.replace("(?:gnu )?", "").split("(")[0].split(" ")[0]}
              for form, priority in STATEMENTS for label, name in NAMES.items()]
-    rules += [{"label": label, "pattern": f" {form.format(name=f'(?:gnu )?{name}{_VERSION}')}(?= )", "priority": priority,
+    rules += [{"label": label, "pattern": f" {form.format(name=f'(?:gnu )?{name}{_VERSION}', end='(?: licen[cs]e)?')}(?= )", "priority": priority,
                "keyword": f" {name}"} for form, priority in STATEMENTS for label, name in SHORT_NAMES.items()]
     rules += [{"label": label, "pattern": f" spdx license identifier {name}(?: [0-9]+[a-z]?)*(?: only| or later)?(?= )",
                "priority": 3, "keyword": f" spdx license identifier {name.split('(')[0]}"} for label, name in SPDX.items()]

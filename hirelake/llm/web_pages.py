@@ -5,8 +5,11 @@ their path (tags and classes), and the words between them.  Tokens that occur
 equally often on every page of the host form an equivalence class; classes that
 hold tags and occur on most pages are the template.  An element with nothing but
 words of the template, such as a notice that every page repeats, is no page's own
-text; the elements whose words vary are.  Menus, adverts and comments vary too.  They are known by their tags and
-names, which never count for an element that holds most of a page's article.
+text; the elements whose words vary are.  A short line that nearly every page has
+before or after them is none either, while one between them, such as a fixed
+heading, belongs to the article.  Menus, adverts and comments vary too.  They are
+known by their tags and names, which never count for an element that holds most
+of a page's article.
 """
 
 from __future__ import annotations
@@ -17,13 +20,12 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import map_arrow, slices, texts
+from hirelake.llm.common import map_arrow, remembered, slices, texts
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -35,13 +37,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that tell places in a page apart even without a name, and those whose names say nothing about their text.
 _SECTIONS = frozenset("article body div main section td".split())
 _WHOLE = frozenset("article body html main".split())
-#: Elements that hold no article text, by tag and by words in their class, id or role.
+#: Elements that hold no article text, by tag and by a word in their class, id or role.
 _ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog head".split())
 _ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices pager "
-    "pagination popup promo promoted promotion related replies search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comments complementary contentinfo cookie cookies disqus "
+    "footer masthead modal nav navbar navigation newsletter pager pagination popup promo promoted sidebar sponsor sponsored "
+    "toolbar widget "
+    "anzeige anzeigen kommentare werbung commentaires publicite anuncio anuncios comentarios publicidad".split())
+#: Words that also name parts of an article (related work, a search term).  They count where the rest of
+#: the name says no more than place and shape.
+_ASIDE_TITLES = frozenset(
+    "banner comment consent header login menu notice notices promotion related replies search share sharing signup social "
+    "subscribe teaser kommentar commentaire comentario".split())
+_SHAPES = frozenset(
+    "area articles bar block bottom box button buttons container field form global group icons inner input item items left "
+    "links list main outer page panel posts right section side site stories top unit wrap wrapper".split())
 #: An element of this kind ends one of the same kind that was left open.
 _ENDS = {t: frozenset(e.split()) for t, e in {
     "p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option",
@@ -50,6 +60,20 @@ _BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset foot
                           "nav ol p pre section table ul".split())
 
 
+@remembered
+def _looks_aside(tag: str, names: str, in_section: bool) -> bool:
+    """Whether an element looks like a menu, advert or the like.  The header of
+    a section holds its heading."""
+    heading = frozenset(["header"] if in_section else [])
+    if tag in _ASIDE_TAGS - heading:
+        return True
+    for name in names.split():
+        words = frozenset(re.findall(r"[a-z]+", name))
+        if words & _ASIDE_WORDS or (words & (_ASIDE_TITLES - heading) and words <= _ASIDE_TITLES | _SHAPES):
+            return True
+    return False
+
+
 def blocks(page: str) -> Iterator[tuple[str, str, int]]:
     """Walk through a page.  Yields (path, "", 0) where a section or named element starts, and
     (path, text, weight) for each block of text; text in links weighs a tenth.
@@ -95,9 +119,8 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower()
         words = re.findall(r"[a-z]+", names)
         path = stack[-1][1]
-        looks = {tag, *words} & (_ASIDE_TAGS | _ASIDE_WORDS) if tag not in _WHOLE else frozenset()
-        if "/article" in path or "/main" in path:  # there, a header holds the headline
-            looks -= {"header"}
+        in_section = "/article" in path or "/main" in path or "/section" in path
+        looks = tag not in _WHOLE and _looks_aside(tag, names, in_section)
         if tag in _SECTIONS or looks or words:
             path = f"{path}/{'*' if looks else ''}{tag}{''.join('.' + w for w in words)}"
             yield path, "", 0
@@ -106,7 +129,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
-@lru_cache(10_000)
+@remembered
 def _marked(path: str) -> tuple[str, ...]:
     """The marked elements around a place."""
     parts = path.split("/")
@@ -133,7 +156,7 @@ def _site(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, "^[a-zA-Z]+://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
 
 
-@lru_cache(10_000)
+@remembered
 def _tags(path: str) -> str:
     return re.sub(r"\.[a-z]+", "", path)
 
@@ -145,14 +168,16 @@ def _words_token(path: str, text: str) -> int:
     return int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
 
 
-def template_words(pages: DataFrame, page_share: float = 0.5, least_pages: int = 4) -> DataFrame:
+def template_words(pages: DataFrame, page_share: float = 0.5, line_share: float = 0.9, least_pages: int = 4) -> DataFrame:
     """The words of each host's template, from ``pages`` (``host`` and ``html``):
-    columns ``host`` and ``template``, a list of tokens.
+    columns ``host``, ``template``, a list of tokens, and ``lines``, those that
+    count even beside words that vary.
 
     Occurrence vectors are compared by a hash that is added up page by page, so
     a host with a third of all pages costs no more memory than a small one.  A
-    class counts if it is on ``page_share`` of a host's pages; fewer than
-    ``least_pages`` show no template.
+    class counts if it is on ``page_share`` of a host's pages and on more than
+    one.  Lines must be on ``line_share`` of at least ``least_pages`` pages, as
+    fewer may be versions of one text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
@@ -178,13 +203,32 @@ def template_words(pages: DataFrame, page_share: float = 0.5, least_pages: int =
                         "host string, path string, words bigint, pages bigint, vector bigint")
               .groupBy("host", "path", "words").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"))
               .where(F.col("pages") > 1))
-    whole = tokens.where((F.col("path") == "") & (F.col("pages") >= least_pages)).select(
-        "host", F.col("pages").alias("all_pages"))
+    whole = tokens.where(F.col("path") == "").select("host", F.col("pages").alias("all_pages"))
     classes = (tokens.join(whole, "host").where(F.col("pages") >= page_share * F.col("all_pages"))
-               .groupBy("host", "pages", "vector")
+               .groupBy("host", "pages", "vector", "all_pages")
                .agg(F.count("path").alias("tags"), F.collect_list("words").alias("words")))
+    everywhere = (F.col("pages") >= line_share * F.col("all_pages")) & (F.col("all_pages") >= least_pages)
     return (classes.where((F.col("tags") > 0) & (F.size("words") > 0))
-            .groupBy("host").agg(F.flatten(F.collect_list("words")).alias("template")))
+            .groupBy("host").agg(F.flatten(F.collect_list("words")).alias("template"),
+                                 F.flatten(F.collect_list(F.when(everywhere, F.col("words")))).alias("lines")))
+
+
+def page_text(page: str, template: frozenset[int], lines: frozenset[int]) -> str:
+    """The main text of one page, given the words of its site's template."""
+    found = own_blocks(page)
+    tokens = [_words_token(path, text) if template else 0 for path, text, _ in found]
+    vary = {path for (path, _, _), token in zip(found, tokens, strict=True) if token not in template}
+    kept = [i for i, (path, _, _) in enumerate(found) if path in vary]
+    length = sum(len(text) for _, text, _ in found)
+    if 2 * sum(len(found[i][1]) for i in kept) < length:
+        kept = list(range(len(found)))
+    own = [i for i in kept if tokens[i] not in lines]
+    if own:
+        between = [i for i in kept if own[0] <= i <= own[-1]]
+        # More than a few lines are the common part of a text in several versions.
+        if 10 * sum(len(found[i][1]) for i in kept if i not in between) < length:
+            kept = between
+    return "\n\n".join(found[i][1] for i in kept)
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
@@ -199,19 +243,13 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     kind = pages.schema[key].dataType.simpleString()
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(markup).alias("html"),
                         _site(url).alias("host"))
-    rows = rows.join(template_words(rows), "host", "left").select("key", "url", "html", "template")
+    rows = rows.join(template_words(rows), "host", "left").select("key", "url", "html", "template", "lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            result = []
-            for page, template in zip(texts(batch, "html"), batch.column("template").to_pylist(), strict=True):
-                found = own_blocks(page)
-                known = frozenset(template or ())
-                vary = {path for path, text, _ in found if not known or _words_token(path, text) not in known}
-                varying = [b for b in found if b[0] in vary]
-                if 2 * sum(len(b[1]) for b in varying) < sum(len(b[1]) for b in found):
-                    varying = found
-                result.append("\n\n".join(text for _, text, _ in varying))
+            known = (batch.column(c).to_pylist() for c in ("template", "lines"))
+            result = [page_text(page, frozenset(template or ()), frozenset(lines or ()))
+                      for page, template, lines in zip(texts(batch, "html"), *known, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(result, pa.string())],
                                              ["key", "url", "text"])
 

@@ -111,6 +111,18 @@ def test_short_licence_names_and_spdx_tags(spark):
     assert {t: got[i] for i, t in enumerate(texts)} == texts
 
 
+def test_everyday_words_and_licence_clauses(spark):
+    texts = {"subject to the artistic direction": "", "governed by the general public mood": "", "published under the ruby moon": "",
+             "Apache-2.0": "apache", "an MIT-licensed tool": "mit", "under the Apache 2 license": "apache",
+             "you may not use this file except in compliance with the License": "apache", "the Artistic Licence 2.0": "artistic",
+             "released under the terms of the Ruby license": "ruby", "licensed under Apache 2": "apache",
+             "The origin of this software must not be misrepresented": "zlib",
+             "Redistributions in binary form must reproduce the above copyright notice": "bsd"}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: ",".join(r["labels"]) for r in licences.scan_licences(df).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
+
+
 def test_fingerprints_recover_changes(spark, none):
     a = "\n".join(f"paragraph number {i} of the text" for i in range(40))
     b = a.replace("number 7 ", "number seven ") + "\none more"
@@ -357,6 +369,23 @@ def test_notice_on_every_page_is_template(spark):
     assert main_texts(spark, pages[:1] * 5) == [f"Head 0\n\n{sentence(0, 30)}\n\nRead our new terms."] * 5
 
 
+@pytest.mark.parametrize(("part", "kept"), [
+    ("<section class=related-work><p>Own {}</p></section>", True), ("<p class=search-term>Own {}</p>", True),
+    ("<section><header><h2>Own {}</h2></header></section>", True), ("<div class=related-posts>Other {}</div>", False),
+    ("<div class=teaser-box>Buy {}</div>", False), ("<div id=kommentare><p>Reader {}</p></div>", False)])
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<body><article>{}</article></body>"])
+def test_names_are_read_as_a_whole(spark, around, part, kept):
+    pages = [around.format(f"<p>{sentence(i, 30)}</p>{part.format(i)}<p>{sentence(i + 9, 30)}</p>") for i in range(2)]
+    assert main_texts(spark, pages) == ["\n\n".join([sentence(i, 30), *([f"Own {i}"] if kept else []), sentence(i + 9, 30)])
+                                        for i in range(2)]
+
+
+def test_fixed_lines_around_the_text_go_and_those_within_stay(spark):
+    pages = [f"<body><div><p>{sentence(i, 60)}</p><h2>Method</h2><p>{sentence(i + 9, 60)}</p><p>FOLLOW US</p></div></body>"
+             for i in range(5)]
+    assert main_texts(spark, pages) == [f"{sentence(i, 60)}\n\nMethod\n\n{sentence(i + 9, 60)}" for i in range(5)]
+
+
 def test_digest_of_edited_text(spark, scratch_dir):
     from hirelake.llm import queries
 
