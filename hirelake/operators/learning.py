@@ -18,6 +18,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import (
+    CountVectorizer,
     HashingTF,
     RegexTokenizer,
     StopWordsRemover,
@@ -29,6 +30,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import normalize_title
 from hirelake.operators.analytics import experience_years, midpoint, title_key
 from hirelake.operators.skills import skills
 from hirelake.plans.session import checkpoint_root
@@ -263,3 +265,44 @@ def topic_groups(docs: DataFrame, text_col: str, k: int = 8, passes: int = 3, fe
             .join(F.broadcast(terms), "topic", "left")
             .select(*docs.columns, "topic", "topic_weight", "topic_terms",
                     F.lit(perplexity).cast("double").alias("log_perplexity")))
+
+
+#: More words or traits than any table has: every one gets its own column.
+_ALL_WORDS = 1 << 30
+#: Up to so many columns a linear model is solved in one pass over the rows.
+_ONE_PASS_COLUMNS = 4096
+
+
+def pay_effects(postings: DataFrame, hourly_below: float = 1000.0, hours: int = 2080) -> DataFrame:
+    """What each title, skill, degree and length of experience adds to pay when
+    everything else is equal: ``kind``, ``trait``, ``postings`` and ``pay_ratio``
+    (1.07 means 7% more pay).
+
+    The logarithm of the yearly salary midpoint is a base plus the effects of a
+    posting's traits.  Both minimise the squared errors over all postings plus
+    the squared effects, which draws rare traits towards no effect.  The model
+    holds one number per distinct trait; rows stay with the executors.
+    """
+    spark = postings.sparkSession
+    checkpoint_root(spark)
+    pay = F.when(midpoint() < hourly_below, midpoint() * hours).otherwise(midpoint())
+    single = [F.array_compact(F.array(F.concat(F.lit(f"{kind}:"), normalize_title(F.col(kind)))))
+              for kind in ("position", "experience_length", "education_length")]
+    named = F.transform(F.coalesce(skills(F.col("req")), F.array().cast("array<string>")), lambda s: F.concat(F.lit("skill:"), s))
+    rows = (postings.select(pay.alias("pay"), F.concat(*single, named).alias("traits"))
+            .where((F.col("pay") > 0) & (F.col("pay") < float("inf"))).select(F.log("pay").alias("pay"), "traits").checkpoint())
+    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").agg(F.count(F.lit(1)).alias("postings"))
+    effects = []
+    if not counts.isEmpty():
+        columns = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_WORDS, binary=True).fit(rows)
+        one_pass = len(columns.vocabulary) <= _ONE_PASS_COLUMNS
+        # The penalty is relative to the label's deviation, so labels get a deviation of 1.
+        n, deviation = rows.agg(F.count(F.lit(1)), (F.stddev_pop if one_pass else F.stddev_samp)("pay")).first()
+        deviation = deviation or 1.0
+        model = LinearRegression(labelCol="scaled", regParam=1 / n, standardization=False, tol=1e-12, maxIter=1000,
+                                 solver="normal" if one_pass else "l-bfgs").fit(
+            columns.transform(rows).withColumn("scaled", F.col("pay") / deviation))
+        effects = [(trait, float(effect) * deviation) for trait, effect in zip(columns.vocabulary, model.coefficients, strict=True)]
+    found = counts.join(spark.createDataFrame(effects, "trait string, effect double"), "trait")
+    return found.select(F.substring_index("trait", ":", 1).alias("kind"), F.regexp_replace("trait", "^[a-z_]+:", "").alias("trait"),
+                        "postings", F.exp("effect").alias("pay_ratio"))

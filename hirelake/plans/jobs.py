@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "title_code_clusters": reports.title_code_clusters,
     "salary_kmeans_bands": reports.salary_kmeans_bands,
     "job_terms_history": reports.job_terms_history,
+    "record_fields": reports.record_fields,
     "search_postings": reports.search_postings,
     "sql_over_postings": catalog.sql_over_postings,
     # listed binary files
@@ -81,6 +82,7 @@ JOBS: dict[str, Job] = {
     "salary_prediction": learning.salary_prediction,
     "salary_prediction_eval": learning.salary_prediction_eval,
     "salary_prediction_errors": learning.salary_prediction_errors,
+    "pay_effects": learning.pay_effects,
     "job_family_eval": learning.job_family_eval,
     "job_family_accuracy": learning.job_family_accuracy,
     "position_family_classifier": learning.position_family_classifier,

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import analytics as an
-from hirelake.operators import clusters, quality, search, skills, timelines
+from hirelake.operators import clusters, json_fields, quality, search, skills, timelines
 from hirelake.plans.session import checkpoint_root
 from hirelake.sources.tables import read_table
 
@@ -133,6 +133,11 @@ def validate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_postings(_postings(spark, tables_dir), run)
 
 
+def record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that landed JSON records really carry."""
+    return json_fields.discover_fields(read_table(spark, tables_dir, "json_files"))
+
+
 def job_terms_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.job_terms_history(_postings(spark, tables_dir))
 
