@@ -108,17 +108,18 @@ def posting_rows(spark: SparkSession, folders: LandingFolders, stream: bool = Fa
     return union if lineage else union.select(*POSTING_COLUMNS)
 
 
-def landed_postings(spark: SparkSession, folders: LandingFolders) -> DataFrame:
+def landed_postings(spark: SparkSession, folders: LandingFolders, stream: bool = False) -> DataFrame:
     """Posting rows of everything that landed as text, JSON or CSV (quoted line
     breaks included), with lineage and the time at which their file ``landed``."""
+    opts = {"stream": stream, "landing_time": True}
     frames = []
     if folders.text:
-        frames.append(text_posting_rows(read_text_folder(spark, folders.text, landing_time=True)))
+        frames.append(text_posting_rows(read_text_folder(spark, folders.text, **opts)))
     if folders.json:
-        frames.append(record_posting_rows(read_json_folder(spark, folders.json, landing_time=True), "JSON"))
+        frames.append(record_posting_rows(read_json_folder(spark, folders.json, **opts), "JSON"))
     if folders.csv:
         frames.append(record_posting_rows(
-            read_csv_folder(spark, folders.csv, quoted_line_breaks=True, landing_time=True), "CSV"))
+            read_csv_folder(spark, folders.csv, quoted_line_breaks=True, **opts), "CSV"))
     return functools.reduce(DataFrame.unionByName, frames)
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import analytics as an
-from hirelake.operators import clusters, json_fields, quality, search, skills, timelines
+from hirelake.operators import clusters, json_fields, quality, search, similar, skills, timelines
 from hirelake.plans.session import checkpoint_root
 from hirelake.sources.tables import read_table
 
@@ -151,6 +151,11 @@ def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search(spark, index, supply, phrase="skill")
 
 
+def similar_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar other postings for every posting on the job board."""
+    return similar.similar_postings(read_table(spark, tables_dir, "board_postings"))
+
+
 def report_sql(name: str) -> str:
     """The DuckDB statement that states what report ``name`` returns, over
     views named after the stored tables (kept beside the reports as
