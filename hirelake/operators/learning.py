@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import (
     CountVectorizer,
@@ -224,49 +223,6 @@ def position_family_classifier(postings: DataFrame, holdout: float = 0.2, seed:
     return rows, accuracy
 
 
-def topic_groups(docs: DataFrame, text_col: str, k: int = 8, passes: int = 3, features: int = 1 << 15,
-                 seed: int = 7, top_terms: int = 8) -> DataFrame:
-    """Latent Dirichlet allocation over ``text_col``; every input row gets its
-    main ``topic``, that topic's weight and the topic's top terms.
-
-    Each of the ``passes`` over the data takes in every document, with all its
-    words.  Words are hashed into ``features`` columns; the most frequent word
-    of a column names it.  ``log_perplexity`` (lower is better) tells how well
-    the topics describe the documents.
-    """
-    checkpoint_root(docs.sparkSession)
-    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features)
-    featurize = Pipeline(stages=[
-        RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="[^\\p{L}]+", minTokenLength=3),
-        StopWordsRemover(inputCol="_tokens", outputCol="_words"),
-        hashing,
-    ]).fit(docs)
-    # Every pass reads the input: tokenise once and read the checkpoint from then on.
-    words = featurize.transform(docs).drop("_tokens").checkpoint()
-    vectors = words.drop("_words")
-    lda = LDA(featuresCol="_counts", k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
-              topicDistributionCol="_mix").fit(vectors)
-    perplexity = lda.logPerplexity(vectors)
-    topics = lda.describeTopics(top_terms).select("topic", F.posexplode("termIndices").alias("place", "column"))
-    columns = F.broadcast(topics.select("column").distinct())  # at most k * top_terms rows
-    counts = words.select(F.explode("_words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    hashed = hashing.setInputCol("_word").setOutputCol("_column").transform(counts.withColumn("_word", F.array("word")))
-    # A one-word vector reads "(size,[column],[1.0])".
-    column = F.regexp_extract(F.col("_column").cast("string"), r"\[(\d+)\]", 1).cast("int")
-    names = (hashed.select("word", "n", column.alias("column")).join(columns, "column")
-             .groupBy("column").agg(F.max_by("word", F.struct("n", "word")).alias("term")))
-    terms = topics.join(names, "column").groupBy("topic").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"]).alias("topic_terms"))
-    mix = vector_to_array("_mix")
-    weight = F.array_max(mix)
-    return (lda.transform(vectors)
-            .select(*docs.columns, (F.array_position(mix, weight) - 1).cast("int").alias("topic"),
-                    weight.alias("topic_weight"))
-            .join(F.broadcast(terms), "topic", "left")
-            .select(*docs.columns, "topic", "topic_weight", "topic_terms",
-                    F.lit(perplexity).cast("double").alias("log_perplexity")))
-
-
 #: More words or traits than any table has: every one gets its own column.
 _ALL_WORDS = 1 << 30
 #: Up to so many columns a linear model is solved in one pass over the rows.

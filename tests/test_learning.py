@@ -3,7 +3,7 @@ and salaries carry a known signal (all rows are made up for the tests)."""
 
 import random
 
-from hirelake.operators import learning
+from hirelake.operators import learning, topics
 from hirelake.schemas import POSTING
 
 WORDS = {
@@ -65,7 +65,7 @@ def test_topics_tag_every_document(spark):
     docs = [(str(i), " ".join(rng.choice(WORDS[f].split()) for _ in range(20)))
             for i, f in enumerate(rng.choice(sorted(WORDS)) for _ in range(300))]
     df = spark.createDataFrame(docs, "key string, text string")
-    out = learning.topic_groups(df, "text", k=3).collect()
+    out = topics.topic_groups(df, "text", k=3).collect()
     assert len(out) == 300
     assert all(0 <= r["topic"] < 3 and 0 < r["topic_weight"] <= 1 and r["topic_terms"] for r in out)
     assert 0 < out[0]["log_perplexity"] < 100
