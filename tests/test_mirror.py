@@ -7,6 +7,7 @@ import os
 import pytest
 
 from hirelake.plans import ingest, mirror
+from hirelake.schemas import POSTING, POSTING_COLUMNS
 
 
 def put(folder, name, text, time):
@@ -53,3 +54,9 @@ def test_table_follows_its_folders(spark, scratch_dir, monkeypatch, looked_up):
     put(text, "gone.txt", "RISK ANALYST", 1_700_000_000)
     assert mirror.sync(spark, folders, table)["added"] == 1 and in_line()
     assert sorted(tuple(r)[1:4] for r in mirror.history(spark, table).collect()) == [(1, 0, 0), (1, 2, 1), (4, 0, 0)]
+
+
+def test_posting_rows_keep_their_13_columns():
+    """The table's rows have three more columns than a posting, which stays as it is."""
+    assert POSTING.names == POSTING_COLUMNS
+    assert mirror.ROWS.names == [*POSTING_COLUMNS, "source_type", "source_path", "run"]
