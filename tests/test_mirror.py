@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from hirelake.operators import landed_jobs
 from hirelake.plans import ingest, mirror
 from hirelake.schemas import POSTING, POSTING_COLUMNS
 
@@ -60,3 +61,10 @@ def test_posting_rows_keep_their_13_columns():
     """The table's rows have three more columns than a posting, which stays as it is."""
     assert POSTING.names == POSTING_COLUMNS
     assert mirror.ROWS.names == [*POSTING_COLUMNS, "source_type", "source_path", "run"]
+
+
+def test_jobs_merge_beside_a_synced_table(spark, scratch_dir):
+    put(f"{scratch_dir}/text", "a.txt", "DATA ENGINEER\nClass Code: 0417", 1_700_000_000)
+    merged = landed_jobs.merge_jobs(ingest.landed_postings(spark, ingest.LandingFolders(text=f"{scratch_dir}/text")))
+    assert merged.columns == [*POSTING_COLUMNS, "source_types"]
+    assert [r["classcode"] for r in merged.collect()] == ["417"]
