@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hirelake.operators import landed_jobs
+from hirelake.operators import analytics, landed_jobs
 from hirelake.plans import ingest, mirror
 from hirelake.schemas import POSTING, POSTING_COLUMNS
 
@@ -68,3 +68,9 @@ def test_jobs_merge_beside_a_synced_table(spark, scratch_dir):
     merged = landed_jobs.merge_jobs(ingest.landed_postings(spark, ingest.LandingFolders(text=f"{scratch_dir}/text")))
     assert merged.columns == [*POSTING_COLUMNS, "source_types"]
     assert [r["classcode"] for r in merged.collect()] == ["417"]
+
+
+def test_fill_rates_beside_a_synced_table(spark):
+    rates = analytics.field_fill_rates(spark.createDataFrame([("a.txt", " ", *[None] * 11)], POSTING)).collect()
+    assert [r["column_name"] for r in rates] == POSTING_COLUMNS
+    assert [(r["non_null"], r["filled"]) for r in rates] == [(1, 1), (1, 0), *[(0, 0)] * 11]
