@@ -172,3 +172,26 @@ def test_ingest_plan_has_no_shuffle_or_python(spark, scratch_dir):
     plan = ingest.posting_rows(spark, f)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_small_files_share_tasks(spark, scratch_dir):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(40 * cores):
+        with open(f"{scratch_dir}/{i}.txt", "w") as f:
+            f.write("DATA ENGINEER")
+    found = landing.read_text_folder(spark, scratch_dir)
+    assert found.rdd.getNumPartitions() <= cores + 1
+    assert found.count() == 40 * cores
+
+
+def test_a_long_backlog_takes_several_micro_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "BACKFILL_FILES", 2)
+    os.makedirs(f"{scratch_dir}/text")
+    for i in range(5):
+        with open(f"{scratch_dir}/text/{i}.txt", "w") as f:
+            f.write(f"DATA ENGINEER\nClass Code: {i}")
+    query = ingest.ingest_available(spark, ingest.LandingFolders(text=f"{scratch_dir}/text"), f"{scratch_dir}/table",
+                                    f"{scratch_dir}/checkpoint")
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [2, 2, 1]
+    codes = ingest.read_posting_table(spark, f"{scratch_dir}/table").select("classcode").collect()
+    assert sorted(r[0] for r in codes) == ["0", "1", "2", "3", "4"]
