@@ -123,14 +123,19 @@ class _Odds(dict):
         return value
 
 
-def _tokens(documents: list[str]) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
-    """Tokens of each text, where each text starts, and which tokens start one."""
-    split = [t.split() for t in documents]
+def _bounds(split: list) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts, and which tokens start one."""
     ends = np.cumsum([len(s) for s in split], dtype=np.int64)
     starts = ends - [len(s) for s in split] if split else ends
     first = np.zeros(int(ends[-1]) if len(ends) else 0, bool)
     first[starts[starts < ends]] = True
-    return split, starts, first
+    return starts, first
+
+
+def _tokens(documents: list[str]) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
+    """Tokens of each text, where each text starts, and which tokens start one."""
+    split = [t.split() for t in documents]
+    return split, *_bounds(split)
 
 
 def _peak(p: np.ndarray, starts: np.ndarray, split: list[list[str]]) -> np.ndarray:
@@ -174,20 +179,23 @@ def fit(training: DataFrame, epochs: int = 12, min_documents: int = 3, min_lift:
     clean rows the model finds every text clean.
     """
     rows = training.where(F.col("label").isNotNull()).toArrow()
-    documents = texts(rows, "text")
     labels = np.array(rows.column("label").to_pylist(), dtype=np.int64)
     model = ToxicSpanModel()
     if not 0 < labels.sum() < len(labels):
         return model
-    split, starts, first = _tokens(documents)
+    # Only numbers are kept of the tokens: strings would take many times the memory.
     number: dict[str, int] = {}
-    ids = np.fromiter((number.setdefault(w, len(number)) for s in split for w in s), np.int64, len(first))
+    split = [np.fromiter((number.setdefault(w, len(number)) for w in (t.as_py() or "").split()), np.int64)
+             for t in rows.column("text")]
+    del rows
+    starts, first = _bounds(split)
+    ids = np.concatenate(split)
     of_word = [features(w) for w in number]
     # In how many clean documents each feature occurs, and in which toxic ones.
     clean, toxic = (labels == 0).sum(), (labels == 1).sum()
     seen, holders = Counter(), defaultdict(set)
     for d, (s, label) in enumerate(zip(split, labels.tolist(), strict=True)):
-        own = {f for w in set(s) for f in of_word[number[w]]}
+        own = {f for w in np.unique(s).tolist() for f in of_word[w]}
         seen.update(own)
         if label:
             for f in own:
