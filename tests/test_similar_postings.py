@@ -4,7 +4,9 @@ import math
 from collections import Counter
 
 import regex
+from pyspark.sql import functions as F
 
+from hirelake.operators import search
 from hirelake.operators.similar import similar_postings
 from hirelake.plans.reports import similar_postings as stored_similar_postings
 
@@ -56,3 +58,11 @@ def test_many_copies_and_odd_postings(spark):
     assert all(r[3] > 1 - 1e-9 for r in found if r[0] < 300)
     assert similar_postings(spark.createDataFrame(rows[:1], ROW)).count() == 0
     assert similar_postings(spark.createDataFrame([], ROW)).count() == 0
+
+
+def test_words_of_all_postings_are_not_broadcast(spark):
+    found = spark.createDataFrame([(1, "sql"), (2, "sql"), (2, "go")], "id int, word string")
+    facts = found.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    joined = search.join_by_word(found, facts, 1500)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in joined.select("id", "word", "holding").collect()) == [(1, "sql", 2), (2, "go", 1), (2, "sql", 2)]
