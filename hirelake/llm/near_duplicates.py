@@ -140,6 +140,16 @@ def _links_to_leaders(met: DataFrame, similarity: float) -> DataFrame:
     return map_arrow(met.select("prefix", "text_id", "sketch"), run, "a bigint, b bigint")
 
 
+def _one_leader_each(links: DataFrame) -> DataFrame:
+    """The same connections with fewer links.  A text meets a leader in every tree;
+    it keeps the link (``a``, ``b``) to the smallest, and its other leaders are linked
+    to that one.  Texts of a group share their leaders, so most of those are equal."""
+    leaders = links.where("a != b").groupBy("a").agg(F.collect_set("b").alias("leaders"))
+    first = F.array_min("leaders")
+    ends = F.transform("leaders", lambda b: F.when(b == first, F.col("a")).otherwise(b))
+    return leaders.select(F.explode(ends).alias("a"), first.alias("b")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every end of ``links`` (``a``, ``b``) with the smallest one it is
     connected to: columns ``node`` and ``label``.
@@ -256,7 +266,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     distinct = checkpointed(distinct)
     spots = distinct.select("text_id", "sketch", F.explode("prefixes").alias("prefix"))
     met = spots.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("prefix"))).where("n > 1")
-    groups = connected_components(_links_to_leaders(met, similarity))
+    groups = connected_components(_one_leader_each(_links_to_leaders(met, similarity)))
     sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = groups.join(sizes, "label").withColumnRenamed("node", "text_id")
     members = checkpointed(members.join(distinct.select("text_id", "copies", "key"), "text_id"))

@@ -241,6 +241,7 @@ def test_connections_grow_with_a_group_of_near_copies(spark, monkeypatch):
     connected = near_duplicates.connected_components
     monkeypatch.setattr(near_duplicates, "connected_components", lambda rows: made.append(rows.where("a != b").count()) or connected(rows))
     near_duplicates.near_duplicate_classes(spark.createDataFrame(copies, "doc_id bigint, text string")).count()
+    assert made[0] < 2 * len(copies)  # each meets a leader in up to 16 trees
     assert made[1] < 2 * len(copies)  # 60 texts in 8 blocks; each meets all others
 
 
