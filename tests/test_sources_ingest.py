@@ -220,3 +220,14 @@ def test_a_long_backlog_takes_several_micro_batches(spark, scratch_dir, monkeypa
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [2, 2, 1]
     codes = ingest.read_posting_table(spark, f"{scratch_dir}/table").select("classcode").collect()
     assert sorted(r[0] for r in codes) == ["0", "1", "2", "3", "4"]
+
+
+def test_long_texts_are_dealt_over_tasks(spark, scratch_dir):
+    for i in range(400):
+        with open(os.path.join(scratch_dir, f"posting_{i}.txt"), "w") as f:
+            f.write("Position: Clerk\n" * (2000 if i % 10 == 0 else 10))
+    tasks = (landing.read_text_folder(spark, scratch_dir).groupBy(F.spark_partition_id())
+             .agg(F.sum(F.length("value")).alias("chars")).collect())
+    chars = [t["chars"] for t in tasks]
+    assert sum(chars) == 16 * (40 * 2000 + 360 * 10)
+    assert max(chars) < sum(chars) / 2
